@@ -17,3 +17,7 @@ read a folder of Parquet tables and build analysis tables from them:
 
 __all__ = ["__version__"]
 __version__ = "0.1.0"
+
+from netreach.operators.kernels import ship_by_value as _ship
+
+_ship()

@@ -1,164 +1,109 @@
-"""IPv4 and IPv6 address text as column expressions, with no Python UDF.
-
-An address is parsed into ``version`` (4 or 6) and eight 16-bit groups for
-IPv6, or a 32-bit integer for IPv4. From those we derive the canonical text
-(dotted decimal; RFC 5952 compressed lower-case IPv6), the network at a prefix
-length and a fixed-width bit string used as an equi-join key for prefix
-matching. Text that does not parse gives NULL in every derived column.
+"""IPv4 and IPv6 address text, parsed in Arrow batches.
+
+``address_info`` is a vectorised (pandas) UDF that turns address text into
+``struct<version, ip, subnet, bits>``: the IP version, the canonical text
+(dotted decimal; RFC 5952 compressed lower-case IPv6, IPv4-mapped addresses as
+``::ffff:a.b.c.d``), the network at a prefix length without its suffix, and
+the address as a fixed-width string of bits, used as an equi-join key for
+prefix matching. Text that does not parse gives NULL in every field.
+
+Parsing runs in Python once per distinct text within each Arrow batch; all
+joins and aggregation over the results stay in the JVM. As a UDF output the
+struct is computed once per row, so later filters and joins refer to plain
+columns instead of re-evaluating a large expression.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import ipaddress
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netreach.functions.columns import col
-
-_OCTET = r"(0|[1-9][0-9]{0,2})"
-_V4_RE = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
-_V4_TAIL_RE = rf"^(.*:)({_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET})$"
-_GROUP_RE = "^[0-9a-f]{1,4}$"
-
-
-def _v4_octets(t: Column) -> list[Column]:
-    return [F.regexp_extract(t, _V4_RE, i).cast("int") for i in range(1, 5)]
-
-
-def ipv4_value(text: str | Column) -> Column:
-    """IPv4 text (spaces trimmed) as a long, NULL unless four octets 0-255."""
-    t = F.trim(col(text))
-    octs = _v4_octets(t)
-    ok = t.rlike(_V4_RE)
-    for o in octs:
-        ok = ok & (o <= 255)
-    value = ((octs[0].cast("long") * 256 + octs[1]) * 256 + octs[2]) * 256 + octs[3]
-    return F.when(F.coalesce(ok, F.lit(False)), value)
-
-
-def _hex_pair_from_v4(t: Column) -> Column:
-    """Rewrite a trailing dotted quad of an IPv6 text as two hex groups."""
-    quad = F.regexp_extract(t, _V4_TAIL_RE, 2)
-    head = F.regexp_extract(t, _V4_TAIL_RE, 1)
-    octs = [F.split(quad, r"\.").getItem(i).cast("int") for i in range(4)]
-    ok = F.lit(True)
-    for o in octs:
-        ok = ok & (o <= 255)
-    hi = F.lower(F.hex(octs[0] * 256 + octs[1]))
-    lo = F.lower(F.hex(octs[2] * 256 + octs[3]))
-    return F.when(ok, F.concat(head, hi, F.lit(":"), lo))
-
-
-def ipv6_groups(text: str | Column) -> Column:
-    """IPv6 text (any case, trimmed) as array<int> of 8 groups, NULL if invalid."""
-    t0 = F.lower(F.trim(col(text)))
-    t = F.when(t0.rlike(_V4_TAIL_RE), _hex_pair_from_v4(t0)).otherwise(t0)
-    halves = F.split(t, "::", -1)
-    n_halves = F.size(halves)
-
-    def groups_of(part: Column) -> Column:
-        return F.when(part == "", F.array().cast("array<string>")).otherwise(F.split(part, ":", -1))
-
-    full = F.split(t, ":", -1)
-    head, tail = groups_of(halves.getItem(0)), groups_of(halves.getItem(1))
-    n_given = F.size(head) + F.size(tail)
-    filled = F.concat(head, F.array_repeat(F.lit("0"), F.greatest(F.lit(0), 8 - n_given)), tail)
-    groups = (F.when(n_halves == 1, full)
-              .when((n_halves == 2) & (n_given <= 7), filled))
-    valid = (t.rlike("^[0-9a-f:]+$") & ~t.contains(":::") & (F.size(groups) == 8)
-             & F.forall(groups, lambda g: g.rlike(_GROUP_RE)))
-    as_int = F.transform(groups, lambda g: F.conv(g, 16, 10).cast("int"))
-    return F.when(F.coalesce(valid, F.lit(False)), as_int)
-
-
-def parse_ip(text: str | Column) -> Column:
-    """struct<version:int, v4:long, v6:array<int>> for address text, NULL when invalid."""
-    v4 = ipv4_value(text)
-    v6 = ipv6_groups(text)
-    version = F.when(v4.isNotNull(), 4).when(v6.isNotNull(), 6)
-    return F.when(version.isNotNull(),
-                  F.struct(version.cast("int").alias("version"), v4.alias("v4"),
-                           F.when(v4.isNull(), v6).alias("v6")))
-
-
-def v4_text(value: Column) -> Column:
-    """Dotted-decimal text of an IPv4 long."""
-    parts = [F.shiftright(value, s).bitwiseAND(255).cast("string") for s in (24, 16, 8, 0)]
-    return F.concat_ws(".", *parts)
-
-
-def _v6_mask(bits: int) -> list[int]:
-    return [((0xFFFF << (16 - max(0, min(16, bits - 16 * i)))) & 0xFFFF) for i in range(8)]
-
-
-def v6_network(groups: Column, bits: int) -> Column:
-    """Groups of the IPv6 network of a fixed prefix length."""
-    masks = _v6_mask(bits)
-    return F.array(*[groups.getItem(i).bitwiseAND(m) for i, m in enumerate(masks)])
+ADDRESS_SCHEMA = "version int, ip string, subnet string, bits string"
 
 
-def v4_network(value: Column, bits: int) -> Column:
-    mask = ((1 << 32) - 1) ^ ((1 << (32 - bits)) - 1)
-    return value.bitwiseAND(F.lit(mask).cast("long"))
+def _canonical(addr: ipaddress.IPv4Address | ipaddress.IPv6Address) -> str:
+    if addr.version == 6 and addr.ipv4_mapped is not None:
+        return f"::ffff:{addr.ipv4_mapped}"
+    return addr.compressed
 
 
-def v6_text(groups: Column) -> Column:
-    """RFC 5952 text: lower-case hex, longest run (2+) of zero groups as ``::``.
+def parse_address(text: str | None, v4_bits: int = 24, v6_bits: int = 48):
+    """(version, canonical ip, network text, bit string) of address text, or Nones.
 
-    The leftmost run wins a tie. IPv4-mapped addresses print as ``::ffff:a.b.c.d``.
+    IPv4 must be four decimal octets 0-255 without leading zeros; IPv6 any of the
+    RFC 4291 text forms in any case. Surrounding spaces are ignored.
     """
-    hexes = F.transform(groups, lambda g: F.lower(F.hex(g)))
-    flags = F.array_join(F.transform(groups, lambda g: F.when(g == 0, "0").otherwise("1")), "")
-    run = None
-    for n in range(2, 9):
-        hit = F.instr(flags, "0" * n) > 0
-        run = F.when(hit, F.lit(n)) if run is None else F.when(hit, F.lit(n)).otherwise(run)
-    run = F.coalesce(run, F.lit(0))
-    start = None
-    for n in range(2, 9):
-        pos = F.instr(flags, "0" * n)
-        start = F.when(run == n, pos) if start is None else F.when(run == n, pos).otherwise(start)
-    after = start + run
-    compressed = F.concat(
-        F.array_join(F.slice(hexes, F.lit(1), start - 1), ":"),
-        F.lit("::"),
-        F.array_join(F.slice(hexes, F.least(after, F.lit(8)), F.greatest(9 - after, F.lit(0))), ":"),
-    )
-    plain = F.array_join(hexes, ":")
-    mapped = ((flags.startswith("000001")) & (groups.getItem(5) == 0xFFFF))
-    mapped_text = F.concat(
-        F.lit("::ffff:"),
-        v4_text(groups.getItem(6).cast("long") * 65536 + groups.getItem(7)),
-    )
-    return (F.when(mapped, mapped_text).when(run == 0, plain).otherwise(compressed))
-
-
-def canonical_ip(parsed: Column) -> Column:
-    return F.when(parsed.version == 4, v4_text(parsed.v4)).when(parsed.version == 6, v6_text(parsed.v6))
-
-
-def network_text(parsed: Column, v4_bits: int = 24, v6_bits: int = 48) -> Column:
-    """Canonical text of the network containing the address, without the length."""
-    return (F.when(parsed.version == 4, v4_text(v4_network(parsed.v4, v4_bits)))
-            .when(parsed.version == 6, v6_text(v6_network(parsed.v6, v6_bits))))
-
-
-def bit_string(parsed: Column) -> Column:
-    """Address as a string of '0'/'1' (32 or 128 characters), for prefix keys."""
-    v4 = F.lpad(F.bin(parsed.v4), 32, "0")
-    v6 = F.array_join(F.transform(parsed.v6, lambda g: F.lpad(F.bin(g.cast("long")), 16, "0")), "")
-    return F.when(parsed.version == 4, v4).when(parsed.version == 6, v6)
-
-
-def parse_cidr(cidr: str | Column) -> tuple[Column, Column]:
-    """(parsed network address, prefix length) of 'addr/len' text; NULLs when invalid."""
-    c = F.trim(col(cidr))
-    addr = F.regexp_extract(c, r"^([^/]+)/([0-9]{1,3})$", 1)
-    length = F.regexp_extract(c, r"^([^/]+)/([0-9]{1,3})$", 2)
-    parsed = parse_ip(F.when(addr != "", addr))
-    n = F.when(length != "", length.cast("int"))
-    ok = ((parsed.version == 4) & (n <= 32)) | ((parsed.version == 6) & (n <= 128))
-    ok = F.coalesce(ok, F.lit(False))
-    return F.when(ok, parsed), F.when(ok, n)
+    if text is None:
+        return (None, None, None, None)
+    t = text.strip()
+    try:
+        addr = ipaddress.ip_address(t)
+    except ValueError:
+        return (None, None, None, None)
+    width = 32 if addr.version == 4 else 128
+    plen = v4_bits if addr.version == 4 else v6_bits
+    net = ipaddress.ip_network(f"{addr}/{plen}", strict=False).network_address
+    return (addr.version, _canonical(addr), _canonical(net), format(int(addr), f"0{width}b"))
+
+
+def parse_network(text: str | None):
+    """(version, prefix length, prefix bits) of 'address/length' text, host bits ignored."""
+    if text is None or "/" not in text:
+        return (None, None, None)
+    try:
+        net = ipaddress.ip_network(text.strip(), strict=False)
+    except ValueError:
+        return (None, None, None)
+    width = net.max_prefixlen
+    bits = format(int(net.network_address), f"0{width}b")[: net.prefixlen]
+    return (net.version, net.prefixlen, bits)
+
+
+def address_info(text: str | Column, v4_bits: int = 24, v6_bits: int = 48) -> Column:
+    """struct<version, ip, subnet, bits> of an address text column."""
+
+    @F.pandas_udf(ADDRESS_SCHEMA)
+    def _info(s: pd.Series) -> pd.DataFrame:
+        seen: dict = {}
+        rows = []
+        for v in s:
+            key = v if isinstance(v, str) else None
+            if key not in seen:
+                seen[key] = parse_address(key, v4_bits, v6_bits)
+            rows.append(seen[key])
+        return pd.DataFrame(rows, columns=["version", "ip", "subnet", "bits"]).astype(
+            {"version": "Int32"})
+
+    return _info(F.col(text) if isinstance(text, str) else text)
+
+
+def network_info(text: str | Column) -> Column:
+    """struct<version, length, prefix> of a 'address/length' column (prefix as bits)."""
+
+    @F.pandas_udf("version int, length int, prefix string")
+    def _net(s: pd.Series) -> pd.DataFrame:
+        rows = [parse_network(v if isinstance(v, str) else None) for v in s]
+        return pd.DataFrame(rows, columns=["version", "length", "prefix"]).astype(
+            {"version": "Int32", "length": "Int32"})
+
+    return _net(F.col(text) if isinstance(text, str) else text)
+
+
+def normalize_addresses(df: DataFrame, text: str, ip: str = "ip", version: str = "version",
+                        subnet: str | None = "subnet", v4_bits: int = 24, v6_bits: int = 48,
+                        keep_invalid: bool = False, bits: str | None = None) -> DataFrame:
+    """Add canonical ``ip``, ``version`` and ``subnet`` (and optionally the bit string)."""
+    out = df.withColumn("_addr", address_info(text, v4_bits, v6_bits))
+    if not keep_invalid:
+        out = out.where(F.col("_addr.version").isNotNull())
+    out = out.withColumn(ip, F.col("_addr.ip")).withColumn(version, F.col("_addr.version"))
+    if subnet:
+        out = out.withColumn(subnet, F.col("_addr.subnet"))
+    if bits:
+        out = out.withColumn(bits, F.col("_addr.bits"))
+    return out.drop("_addr")
 
 
 # Private and unique-local ranges, as leading bits of the address bit string:
@@ -166,12 +111,11 @@ def parse_cidr(cidr: str | Column) -> tuple[Column, Column]:
 PRIVATE_PREFIXES = {4: ("00001010", "101011000001"), 6: ("1111110",)}
 
 
-def is_private(parsed: Column) -> Column:
-    bits = bit_string(parsed)
+def is_private_bits(bits: Column, version: Column) -> Column:
     v4 = F.lit(False)
-    for p in PRIVATE_PREFIXES[4]:
-        v4 = v4 | bits.startswith(p)
+    for pre in PRIVATE_PREFIXES[4]:
+        v4 = v4 | bits.startswith(pre)
     v6 = F.lit(False)
-    for p in PRIVATE_PREFIXES[6]:
-        v6 = v6 | bits.startswith(p)
-    return F.coalesce(F.when(parsed.version == 4, v4).when(parsed.version == 6, v6), F.lit(False))
+    for pre in PRIVATE_PREFIXES[6]:
+        v6 = v6 | bits.startswith(pre)
+    return F.coalesce(F.when(version == 4, v4).when(version == 6, v6), F.lit(False))
