@@ -31,7 +31,7 @@ def utc_month(ts: str | Column) -> Column:
 
 def utc_wall_clock(ts: str | Column) -> Column:
     """The instant as a zone-less UTC wall-clock time (``timestamp_ntz``)."""
-    return F.timestampadd("MICROSECOND", F.unix_micros(col(ts)),
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col(ts)),
                           F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
