@@ -463,3 +463,46 @@ def reproject_points(spark: SparkSession, root: str, out: str | None = None) ->
     if out is None:
         return rows
     return write_table(rows, out)
+
+
+# --- refreshing the registry from saved responses ----------------------------------------
+
+RESPONSE_SCHEMA = ("network struct<cidr:string, organization:struct<name:string>, "
+                   "customer:struct<name:string>>, fetched_at string")
+
+
+def response_blocks(responses: DataFrame, body: str = "body") -> DataFrame:
+    """Blocks named in saved registry responses: organisation (else customer) per CIDR.
+
+    A response lists one CIDR as text or several as a JSON array of text.
+    """
+    doc = responses.select(F.from_json(F.col(body), RESPONSE_SCHEMA).alias("r"))
+    cidr_text = F.trim(F.col("r.network.cidr"))
+    cidrs = F.when(cidr_text.startswith("["), F.from_json(cidr_text, "array<string>")).otherwise(F.array(cidr_text))
+    org = F.coalesce(F.col("r.network.organization.name"), F.col("r.network.customer.name"))
+    rows = doc.select(F.explode(cidrs).alias("cidr"), org.alias("organization"),
+                      F.try_to_timestamp(F.col("r.fetched_at")).alias("fetched_at"))
+    return rows.where(F.col("cidr").isNotNull() & F.col("organization").isNotNull()).dropDuplicates(["cidr"])
+
+
+def refresh_registry_of(blocks: DataFrame, responses: DataFrame, subnets: DataFrame) -> DataFrame:
+    """Add response blocks missing from the registry, then resolve every subnet.
+
+    New blocks get ids from a hash of their CIDR and organisation, so a rerun
+    assigns the same ids. Returns one row per subnet with its block and brand,
+    ``source`` ('registry' or 'response') and NULLs when still unresolved.
+    """
+    new = response_blocks(responses).join(blocks.select("cidr"), "cidr", "left_anti")
+    parsed = new.withColumn("_n", ipf.network_info("cidr")).where(F.col("_n.version").isNotNull())
+    added = parsed.select(F.abs(F.xxhash64("cidr", "organization")).alias("block_id"), "cidr",
+                          F.col("_n.length").alias("bits"), "organization", F.lit(None).cast("string").alias("dba"),
+                          "fetched_at")
+    registry = (blocks.select("block_id", "cidr", "bits", "organization", "dba", "fetched_at")
+                .withColumn("source", F.lit("registry"))
+                .unionByName(added.withColumn("source", F.lit("response"))))
+    match = cidr_match_of(subnets, registry)
+    brands = normalize_orgs_of(registry).select("block_id", "brand")
+    src = registry.select("block_id", "source")
+    return (match.join(brands, "block_id", "left").join(src, "block_id", "left")
+            .select("subnet", "block_id", "cidr", "bits", "organization", "brand", "source",
+                    F.col("block_id").isNotNull().alias("resolved")))

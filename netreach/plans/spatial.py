@@ -141,9 +141,14 @@ def shapes_meet(a, b) -> bool:
     return False
 
 
-@F.pandas_udf("boolean")
-def _meet(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([bool(shapes_meet(x, y)) for x, y in zip(a, b)], dtype="bool")
+def _meet(a, b):
+    """Column: do the two shape columns share a point."""
+
+    @F.pandas_udf("boolean")
+    def meet(x: pd.Series, y: pd.Series) -> pd.Series:
+        return pd.Series([bool(shapes_meet(p, q)) for p, q in zip(x, y)], dtype="bool")
+
+    return meet(F.col(a), F.col(b))
 
 
 def vintage_mismatch_of(old: DataFrame, new: DataFrame, city_shapes: DataFrame) -> DataFrame:
