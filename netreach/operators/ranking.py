@@ -64,38 +64,40 @@ def percentiles(df: DataFrame, group_cols: Sequence[str], value: str,
                 count_col: str | None = "n") -> DataFrame:
     """Interpolated percentiles per group (position (n-1)*p between closest ranks).
 
-    NULL values are ignored; groups with no value are absent. Only the two rows
-    around each requested position are read back, by an equi-join on
-    (group, position) against a table of a few rows per group.
+    NULL values are ignored; groups with no value are absent. Every row gets
+    its position and its group's size from ``positions_in_groups``; only the
+    two rows around each requested position pass the filter, and one small
+    aggregate interpolates between them.
     """
     group_cols = list(group_cols)
     names = list(names) if names else [f"p{int(round(p * 100))}" for p in probs]
     vals = df.select(*group_cols, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ranked = positions_in_groups(vals, group_cols, ["_v"], pos_col="_pos")
-    counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    wanted = counts.select(
-        *group_cols, "_n",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("k"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)]))
-        .alias("_q"))
-    wanted = wanted.select(*group_cols, "_n", F.col("_q.k").alias("_k"),
-                           ((F.col("_n") - 1) * F.col("_q.p")).alias("_h"))
-    wanted = wanted.select(*group_cols, "_n", "_k", "_h",
-                           (F.floor("_h") + 1).cast("long").alias("_lo"))
-    need = wanted.select(*group_cols, "_k", "_h", "_n",
-                         F.explode(F.array(F.col("_lo"), F.least(F.col("_lo") + 1, F.col("_n")))).alias("_pos"))
-    renamed = [f"_r{i}" for i in range(len(group_cols))]
-    ranked = ranked.select(*[F.col(g).alias(r) for g, r in zip(group_cols, renamed)],
-                           F.col("_pos").alias("_rpos"), "_v")
-    cond = [F.col(g).eqNullSafe(F.col(r)) for g, r in zip(group_cols, renamed)] + [F.col("_pos") == F.col("_rpos")]
-    picked = need.join(ranked, cond, "inner").select(*group_cols, "_k", "_h", "_n", "_pos", "_v")
-    lohi = picked.groupBy(*group_cols, "_k", "_h", "_n").agg(
-        F.min_by("_v", "_pos").alias("_a"), F.max_by("_v", "_pos").alias("_b"))
-    lohi = lohi.withColumn("_x", F.col("_a") + (F.col("_h") - F.floor("_h")) * (F.col("_b") - F.col("_a")))
-    aggs = [F.first(F.when(F.col("_k") == i, F.col("_x")), ignorenulls=True).alias(nm)
-            for i, nm in enumerate(names)]
-    if count_col:
-        aggs.append(F.first("_n").alias(count_col))
-    return lohi.groupBy(*group_cols).agg(*aggs)
+    ranked = positions_in_groups(vals, group_cols, ["_v"], pos_col="_pos", count_col="_n")
+    n, pos = F.col("_n"), F.col("_pos")
+
+    def lo(p: float):
+        return F.floor((n - 1) * p) + 1
+
+    def hi(p: float):
+        return F.least(lo(p) + 1, n)
+
+    wanted = F.lit(False)
+    for p in probs:
+        wanted = wanted | (pos == lo(p)) | (pos == hi(p))
+    picked = ranked.where(wanted)
+    aggs = []
+    for i, p in enumerate(probs):
+        aggs.append(F.max(F.when(pos == lo(p), F.col("_v"))).alias(f"_a{i}"))
+        aggs.append(F.max(F.when(pos == hi(p), F.col("_v"))).alias(f"_b{i}"))
+    aggs.append(F.first("_n").alias("_n"))
+    per = picked.groupBy(*group_cols).agg(*aggs)
+    outs = []
+    for i, p in enumerate(probs):
+        h = (F.col("_n") - 1) * p
+        frac = h - F.floor(h)
+        outs.append((F.col(f"_a{i}") + frac * (F.col(f"_b{i}") - F.col(f"_a{i}"))).alias(names[i]))
+    extra = [F.col("_n").alias(count_col)] if count_col else []
+    return per.select(*group_cols, *outs, *extra)
 
 
 def average_rank(df: DataFrame, value: str, rank_col: str = "avg_rank") -> DataFrame:
