@@ -109,7 +109,9 @@ def test_points_in_polygons_edges_holes_and_overlap(spark):
            (7, 20.0, 20.0), (8, 10.0, 10.0)]
     pdf = spark.createDataFrame(pts, "id long, x double, y double")
     got = {r.id: r.geoid for r in points_in_polygons(pdf, polys, "id", "x", "y", "geoid", cell=3.0).collect()}
-    assert got == {1: 1, 5: 1, 6: 2}
+    # (0, 5) and (4, 5) lie on edges and (5, 5) in the hole, so they match nothing; (9, 9) is in both
+    # shapes and takes the smaller key; (10, 10) is a corner of shape 1 but strictly inside shape 2.
+    assert got == {1: 1, 5: 1, 6: 2, 8: 2}
 
 
 def test_polygon_overlap_concave():
