@@ -178,7 +178,7 @@ def panel_integrity(spark: SparkSession, root: str) -> DataFrame:
         check("httpget_repeated_keys", repeated_key_rows(http, ["unit_id", "dtime"]), http),
         check("datausage_repeated_keys", repeated_key_rows(usage, ["unit_id", "dtime"]), usage),
         check("httpget_unknown_units", unknown, http),
-        check("units_without_tract", unplaced, placed),
+        check("units_without_tract", unplaced, units),
         check("tracts_without_income", profile.agg(F.count_if(F.col("mhi").isNull())), tracts),
         check("negative_income_sentinels", tracts.agg(F.count_if(F.col("median_income") < 0)), tracts),
     ]
