@@ -131,15 +131,16 @@ def replicate_se_of(ind: DataFrame, by: str = "gestfips", x: str = "h_at_home",
     se = sqrt(factor * sum_r (estimate_r - estimate)^2). All 2 x n_rep replicate
     totals are sums in the same aggregation pass.
     """
-    u = F.col(universe)
     xv = F.col(x).cast("double")
-    aggs = [F.sum(F.when(u, xv * F.col(weight))).alias("_num"), F.sum(F.when(u, F.col(weight))).alias("_den"),
-            F.count_if(u).alias("n")]
+    aggs = [F.sum(xv * F.col(weight)).alias("_num"), F.sum(F.col(weight)).alias("_den"),
+            F.count(F.lit(1)).alias("n")]
     for r in range(n_rep):
         wr = F.get(F.col(replicates), F.lit(r))
-        aggs.append(F.sum(F.when(u, xv * wr)).alias(f"_n{r}"))
-        aggs.append(F.sum(F.when(u, wr)).alias(f"_d{r}"))
-    totals = ind.groupBy(by).agg(*aggs)
+        aggs.append(F.sum(xv * wr).alias(f"_n{r}"))
+        aggs.append(F.sum(wr).alias(f"_d{r}"))
+    # Groups come from universe rows only; filtering first also keeps the
+    # replicate arrays of other rows out of the shuffle.
+    totals = ind.where(F.col(universe)).groupBy(by).agg(*aggs)
 
     def est(num, den):
         return F.try_divide(F.when(den.isNotNull(), F.coalesce(num, F.lit(0.0))), den)
