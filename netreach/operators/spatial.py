@@ -10,6 +10,8 @@ both sides are shuffled on the cell key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +36,14 @@ def default_cell(polygons: DataFrame, geom: str = "geom") -> float:
 
 
 def points_in_polygons(points: DataFrame, polygons: DataFrame, id_col: str, x: str, y: str,
-                       key: str, geom: str = "geom", cell: float | None = None) -> DataFrame:
-    """(id_col, key) for points with a unique id column: the containing polygon, smallest key on overlap."""
+                       key: str, geom: str = "geom", cell: float | None = None,
+                       carry: Sequence[str] = ()) -> DataFrame:
+    """(id_col, *carry, key) for points with a unique id column: the containing polygon, smallest key on overlap.
+
+    ``carry`` names point columns determined by the id that should come along,
+    so callers need not join the result back to the points (which would run the
+    points' lineage a second time).
+    """
     if cell is None:
         cell = default_cell(polygons, geom)
     polys = with_bounds(polygons.select(key, geom), geom)
@@ -47,7 +55,7 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame, id_col: str, x: s
         key, geom, "_b", "_cx",
         F.explode(F.sequence(F.floor(F.col("_b.ymin") / cell).cast("long"),
                              F.floor(F.col("_b.ymax") / cell).cast("long"))).alias("_cy"))
-    pts = (points.select(id_col, x, y).where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    pts = (points.select(id_col, *carry, x, y).where(F.col(x).isNotNull() & F.col(y).isNotNull())
            .withColumn("_cx", F.floor(F.col(x) / cell).cast("long"))
            .withColumn("_cy", F.floor(F.col(y) / cell).cast("long")))
     cand = pts.join(polys, ["_cx", "_cy"], "inner")
@@ -55,6 +63,6 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame, id_col: str, x: s
         (F.col(x) > F.col("_b.xmin")) & (F.col(x) < F.col("_b.xmax"))
         & (F.col(y) > F.col("_b.ymin")) & (F.col(y) < F.col("_b.ymax"))
         & F.expr(point_in_shape_sql(x, y, geom)))
-    return inside.groupBy(id_col).agg(F.min(key).alias(key))
+    return inside.groupBy(id_col, *carry).agg(F.min(key).alias(key))
 
 

@@ -21,6 +21,7 @@ from netreach.functions.geo import tm_forward, tm_inverse
 from netreach.operators.spatial import points_in_polygons
 from netreach.sources.sinks import write_table
 from netreach.sources.tables import read_table
+from netreach.session import cut_lineage
 
 ZERO_MAC = "00:00:00:00:00:00"
 LOCAL_ZONE = "America/Chicago"
@@ -199,14 +200,21 @@ def smoothed_density(spark: SparkSession, root: str) -> DataFrame:
 
 
 def density_by_tract_of(smoothed: DataFrame, grid: Grid, tracts: DataFrame) -> DataFrame:
-    """Sum smoothed cells into the tract strictly containing each cell centre."""
+    """Sum smoothed cells into the tract strictly containing each cell centre.
+
+    The smoothed grid is saved first: the centre coordinates depend only on the
+    cell keys, so without the cut the optimizer would push the containment
+    test's null checks, and with them the inverse projection, below the blur's
+    aggregation onto every spread row.
+    """
+    smoothed = cut_lineage(smoothed)
     cx = grid.x0 + (F.col("ix") + 0.5) * grid.cell
     cy = grid.y0 + (F.col("iy") + 0.5) * grid.cell
     lon, lat = tm_inverse(cx, cy)
     centres = smoothed.select((F.col("ix").cast("long") * grid.ny + F.col("iy")).alias("_cell"), "value",
                               lon.alias("lon"), lat.alias("lat"))
-    placed = points_in_polygons(centres, tracts, "_cell", "lon", "lat", "geoid")
-    return centres.join(placed, "_cell", "inner").groupBy("geoid").agg(
+    placed = points_in_polygons(centres, tracts, "_cell", "lon", "lat", "geoid", carry=["value"])
+    return placed.groupBy("geoid").agg(
         F.sum("value").alias("networks"), F.count(F.lit(1)).alias("cells"))
 
 

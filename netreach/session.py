@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution coalesces small shuffle
 # partitions, splits skewed join partitions and switches joins to broadcast
@@ -53,3 +53,17 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for an intermediate table."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the saved copy.
+
+    Used after an expensive multi-shuffle stage whose result is small and
+    reused: later steps neither recompute it nor have their filters pushed back
+    into it, and a lost executor does not force the whole stage to rerun.
+    """
+    spark = df.sparkSession
+    path = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
+    return df.checkpoint(eager=True)
