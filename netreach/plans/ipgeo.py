@@ -1,6 +1,8 @@
 """IP attribution and geolocation error of device location pings.
 
-Addresses are normalised with column expressions (no UDF). Registry lookups
+Addresses are parsed by an Arrow-batched pandas function that returns one
+struct per row (each distinct text parsed once per batch); everything after
+it is column expressions and joins. Registry lookups
 run on the distinct subnets only: every subnet is expanded to the handful of
 prefix lengths the registry uses and equi-joined on (version, length, prefix
 bits), so a range lookup never becomes a nested loop. Statistics per brand,

@@ -98,3 +98,18 @@ def test_shape_measures_with_hole(spark):
     assert m.cx == pytest.approx((16 * 2 - 1 * 1.5) / 15)
     assert (m.xmin, m.ymin, m.xmax, m.ymax) == (0, 0, 4, 4)
     assert math.isclose(m.cy, m.cx)
+
+
+def test_address_info_agrees_with_ipaddress_on_odd_text(spark):
+    from netreach.functions.ip import address_info, parse_address
+
+    texts = ["1.2.3.4", " 10.20.30.40 ", "\t192.0.2.77\n", "01.2.3.4", "256.1.1.1", "1.2.3", "1.2.3.4.5",
+             "0.0.0.0", "255.255.255.255", "1.2.3.04", "1.2.3.4/24", "١.2.3.4", " 1.2.3.4",
+             "::ffff:1.2.3.4", "2001:DB8:0:5::1", "2001:0db8:0000:0000:0000:0000:0000:0001", "fe80::1%eth0",
+             "unknown", "", "  ", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for bits in (24, 20):
+        got = {r.t: (r.a.version, r.a.ip, r.a.subnet, r.a.bits)
+               for r in df.select("t", address_info("t", v4_bits=bits).alias("a")).collect()}
+        for t in texts:
+            assert got[t] == parse_address(t, v4_bits=bits), (t, bits)
