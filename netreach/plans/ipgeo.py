@@ -25,6 +25,7 @@ from netreach.operators.hull import hull_areas
 from netreach.operators.ranking import percentiles, positions_in_groups
 from netreach.sources.sinks import write_table
 from netreach.sources.tables import read_table
+from netreach.session import save_table
 
 PING_COLUMNS = ["identifier", "local_date_time", "classification", "ip", "version", "subnet", "lat", "lon",
                 "x", "y", "geoid", "night", "bump_count", "gps_mm_dist", "gps_ip_dist", "mm_ip_dist"]
@@ -45,6 +46,11 @@ def load_pings(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     return write_table(rows, out)
 
 
+def saved_pings(spark: SparkSession, root: str, extra: Sequence[str] = ()) -> DataFrame:
+    """Normalised pings, parsed once and saved for jobs that use them in several branches."""
+    return save_table(normalize_pings(read_table(spark, root, "device_pings"), extra=extra), "pings")
+
+
 def assign_subnets_of(pings: DataFrame, v4_bits: int = 24, v6_bits: int = 48) -> DataFrame:
     """Each distinct address text with its canonical address, version and network."""
     texts = pings.select("ip_address").where(F.col("ip_address").isNotNull()).distinct()
@@ -97,7 +103,7 @@ def cidr_match_of(subnets: DataFrame, blocks: DataFrame, match: str = "longest")
 
 
 def cidr_match(spark: SparkSession, root: str, match: str = "longest") -> DataFrame:
-    return cidr_match_of(load_pings(spark, root), read_table(spark, root, "netblocks"), match)
+    return cidr_match_of(saved_pings(spark, root), read_table(spark, root, "netblocks"), match)
 
 
 # Ordered (substring, brand) rules for registry organisation names; the last
@@ -136,14 +142,17 @@ ATTRIBUTED_COLUMNS = ["identifier", "local_date_time", "classification", "ip", "
                       "night", "bump_count", "gps_mm_dist", "gps_ip_dist", "block_id", "cidr", "brand"]
 
 
-def attribute_of(pings: DataFrame, blocks: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def attribute_of(pings: DataFrame, blocks: DataFrame, extra: Sequence[str] = (),
+                 subnets: DataFrame | None = None) -> DataFrame:
     """Pings joined to their subnet's block and brand; unmatched and reserved rows drop.
 
     The subnet-to-block table has one row per distinct subnet; adaptive
     execution broadcasts it when small and splits skewed subnet partitions
-    otherwise.
+    otherwise. ``subnets`` (a ``subnet`` column) may be given when it is
+    cheaper to find than a second pass over ``pings``, such as from the
+    distinct address texts.
     """
-    match = cidr_match_of(pings, blocks).where(F.col("block_id").isNotNull())
+    match = cidr_match_of(pings if subnets is None else subnets, blocks).where(F.col("block_id").isNotNull())
     brands = normalize_orgs_of(blocks).select("block_id", "brand")
     lookup = (match.join(brands, "block_id", "inner")
               .where(F.col("brand").isNotNull() & ~F.col("organization").eqNullSafe(RESERVED_ORGANIZATION))
@@ -152,8 +161,15 @@ def attribute_of(pings: DataFrame, blocks: DataFrame, extra: Sequence[str] = ())
 
 
 def attributed(spark: SparkSession, root: str, extra: Sequence[str] = ()) -> DataFrame:
-    pings = normalize_pings(read_table(spark, root, "device_pings"), extra=extra)
-    return attribute_of(pings, read_table(spark, root, "netblocks"), extra)
+    """Attributed pings, saved for the statistics jobs that read them in several branches.
+
+    Every row's address is parsed once; the subnets to match come from the
+    distinct address texts, so the rows are not parsed a second time for them.
+    """
+    raw = read_table(spark, root, "device_pings")
+    subnets = assign_subnets_of(raw).select("subnet")
+    rows = attribute_of(normalize_pings(raw, extra=extra), read_table(spark, root, "netblocks"), extra, subnets)
+    return save_table(rows, "attributed")
 
 
 def attribute_pings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -165,7 +181,7 @@ def attribute_pings(spark: SparkSession, root: str, out: str | None = None) -> D
 
 def attribution_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows kept, dropped as unmatched (no block or no brand) and dropped as reserved."""
-    pings = load_pings(spark, root)
+    pings = saved_pings(spark, root)
     blocks = read_table(spark, root, "netblocks")
     match = cidr_match_of(pings, blocks)
     brands = normalize_orgs_of(blocks).select("block_id", "brand")
@@ -341,7 +357,8 @@ def address_shares_of(pings: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def address_shares(spark: SparkSession, root: str) -> DataFrame:
-    return address_shares_of(load_pings(spark, root), attributed(spark, root))
+    pings = saved_pings(spark, root)
+    return address_shares_of(pings, attribute_of(pings, read_table(spark, root, "netblocks")))
 
 
 BRAND_ORDER = ("Summit", "Lakeshore", "Metrowave", "Ridgeway")
@@ -394,7 +411,7 @@ def trim_to_core_of(points: DataFrame, group: str = "subnet", x: str = "x", y: s
 
 
 def trim_to_core(spark: SparkSession, root: str, fraction: float = 0.75) -> DataFrame:
-    pts = load_pings(spark, root).select("subnet", "identifier", "local_date_time", "x", "y")
+    pts = saved_pings(spark, root).select("subnet", "identifier", "local_date_time", "x", "y")
     return trim_to_core_of(pts, fraction=fraction).select("subnet", "identifier", "local_date_time", "x", "y",
                                                           "dist_m")
 
@@ -423,9 +440,10 @@ def subnet_scale_of(points: DataFrame, fractions: Sequence[float] = SCALE_FRACTI
 
 
 def busy_subnet_points(spark: SparkSession, root: str) -> DataFrame:
-    pings = load_pings(spark, root)
+    """Pings of busy subnets, saved: the scale is measured over them once per fraction."""
+    pings = saved_pings(spark, root)
     busy = subnet_activity_of(pings).select("subnet")
-    return pings.join(busy, "subnet", "left_semi")
+    return save_table(pings.join(busy, "subnet", "left_semi"), "busy-points")
 
 
 def subnet_scale(spark: SparkSession, root: str) -> DataFrame:
@@ -452,7 +470,7 @@ def localized_subnets_of(pings: DataFrame, busy: DataFrame, core: float = 0.75,
 
 
 def localized_subnets(spark: SparkSession, root: str) -> DataFrame:
-    pings = load_pings(spark, root)
+    pings = saved_pings(spark, root)
     return localized_subnets_of(pings, subnet_activity_of(pings))
 
 

@@ -67,3 +67,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return df.checkpoint(eager=True)
+
+
+def save_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new path in the shared folder and read it back.
+
+    For a large intermediate used by several branches of one job: each branch
+    then reads only the columns it needs from the saved table instead of
+    recomputing the lineage (a Python parse, a scan of the raw table), and a lost
+    executor rereads the files instead of recomputing them.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
