@@ -526,3 +526,51 @@ def refresh_registry_of(blocks: DataFrame, responses: DataFrame, subnets: DataFr
     return (match.join(brands, "block_id", "left").join(src, "block_id", "left")
             .select("subnet", "block_id", "cidr", "bits", "organization", "brand", "source",
                     F.col("block_id").isNotNull().alias("resolved")))
+
+
+# --- the statistics stated as SQL over the attributed pings ------------------------------
+# Each statement reads a view ``attributed_pings`` holding the rows of
+# ``attribute_pings`` and returns what the job of the same name returns. The
+# tests run them in DuckDB beside the jobs.
+
+GEOLOCATION_ERROR_SQL = """
+WITH v AS (
+  SELECT brand, classification, night, 'mm' AS vendor, gps_mm_dist AS d FROM attributed_pings
+  UNION ALL SELECT brand, classification, night, 'ip2loc', gps_ip_dist FROM attributed_pings
+)
+SELECT brand, classification, night, vendor, count(d) AS n, avg(d) AS mean_km, quantile_cont(d, 0.5) AS median_km
+FROM v WHERE d IS NOT NULL GROUP BY brand, classification, night, vendor
+"""
+
+ERROR_CDF_SQL = """
+WITH v AS (
+  SELECT brand, 'mm' AS vendor, gps_mm_dist AS d FROM attributed_pings
+  UNION ALL SELECT brand, 'ip2loc', gps_ip_dist FROM attributed_pings
+), k AS (SELECT brand, vendor, d FROM v WHERE d >= 0 AND d <= 1000),
+edges AS (
+  SELECT CAST(i * 0.01 AS DOUBLE) AS e FROM range(1, 101) t(i)
+  UNION ALL SELECT CAST(1 + i * 0.1 AS DOUBLE) FROM range(1, 91) t(i)
+  UNION ALL SELECT CAST(10 + i * 1.0 AS DOUBLE) FROM range(1, 91) t(i)
+  UNION ALL SELECT CAST(100 + i * 10.0 AS DOUBLE) FROM range(1, 91) t(i)
+), g AS (SELECT brand, vendor, count(*) AS total FROM k GROUP BY brand, vendor)
+SELECT g.brand, g.vendor, edges.e AS edge_km,
+       (SELECT count(*) FROM k WHERE k.brand = g.brand AND k.vendor = g.vendor AND k.d <= edges.e * (1 + 1e-9))
+       / g.total AS cdf
+FROM g CROSS JOIN edges
+"""
+
+SUBNET_OCCUPANCY_SQL = """
+WITH s AS (SELECT brand, subnet, count(DISTINCT ip) AS addresses FROM attributed_pings GROUP BY brand, subnet)
+SELECT brand, count(*) AS subnets, count(*) FILTER (WHERE addresses >= 10) AS big_subnets,
+       count(*) FILTER (WHERE addresses >= 10) / count(*) AS share_subnets, sum(addresses) AS addresses,
+       coalesce(sum(addresses) FILTER (WHERE addresses >= 10), 0) / sum(addresses) AS share_addresses
+FROM s GROUP BY brand
+"""
+
+ACTIVE_SUBNET_ROWS_SQL = """
+WITH r AS (SELECT * FROM attributed_pings WHERE brand = 'Summit' AND classification IS DISTINCT FROM 'TRAVEL'),
+d AS (SELECT subnet FROM r GROUP BY subnet HAVING count(DISTINCT identifier) >= 50),
+m AS (SELECT subnet, identifier, avg(lat) AS mean_lat, avg(lon) AS mean_lon FROM r GROUP BY subnet, identifier)
+SELECT r.identifier, r.subnet, r.lat, r.lon, m.mean_lat, m.mean_lon
+FROM r JOIN d ON d.subnet = r.subnet JOIN m ON m.subnet = r.subnet AND m.identifier = r.identifier
+"""
