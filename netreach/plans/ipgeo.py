@@ -574,3 +574,57 @@ m AS (SELECT subnet, identifier, avg(lat) AS mean_lat, avg(lon) AS mean_lon FROM
 SELECT r.identifier, r.subnet, r.lat, r.lon, m.mean_lat, m.mean_lon
 FROM r JOIN d ON d.subnet = r.subnet JOIN m ON m.subnet = r.subnet AND m.identifier = r.identifier
 """
+
+DAILY_BRAND_SHARE_SQL = """
+WITH r AS (
+  SELECT CASE WHEN brand IN ('Summit', 'Lakeshore', 'Metrowave', 'Ridgeway') THEN brand ELSE 'Other' END AS brand,
+         DATE '1970-01-01' + CAST(round_even(epoch(try_strptime(local_date_time, '%Y-%m-%d %H:%M:%S')) / 86400, 0)
+                                  AS INTEGER) AS day,
+         bump_count
+  FROM attributed_pings
+), g AS (
+  SELECT day, brand, sum(bump_count) AS bumps,
+         CASE brand WHEN 'Summit' THEN 1 WHEN 'Lakeshore' THEN 2 WHEN 'Metrowave' THEN 3 WHEN 'Ridgeway' THEN 4
+                    ELSE 5 END AS ord
+  FROM r GROUP BY day, brand
+)
+SELECT day, brand, CAST(bumps AS BIGINT) AS bumps, bumps / sum(bumps) OVER (PARTITION BY day) AS share,
+       sum(bumps) OVER (PARTITION BY day ORDER BY ord ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+       / sum(bumps) OVER (PARTITION BY day) AS cum_share
+FROM g
+"""
+
+ERROR_HOTSPOTS_SQL = """
+WITH b AS (
+  SELECT brand, round_even(mm_lat, 2) AS mm_lat, round_even(mm_lon, 2) AS mm_lon
+  FROM attributed_pings WHERE gps_mm_dist > 50
+), c AS (SELECT brand, mm_lat, mm_lon, count(*) AS count FROM b GROUP BY brand, mm_lat, mm_lon),
+t AS (SELECT brand, count(*) AS n FROM b GROUP BY brand),
+r AS (
+  SELECT c.brand, c.mm_lat, c.mm_lon, c.count, c.count / t.n AS share,
+         row_number() OVER (PARTITION BY c.brand ORDER BY c.count DESC, c.mm_lat NULLS FIRST, c.mm_lon NULLS FIRST) AS rk
+  FROM c JOIN t ON t.brand = c.brand
+)
+SELECT brand, CAST(rk AS INTEGER) AS rank, mm_lat, mm_lon, count, share FROM r WHERE rk <= 5
+"""
+
+# Also reads a view ``pings`` holding the rows of ``load_pings``.
+ADDRESS_SHARES_SQL = """
+WITH p AS (
+  SELECT version, geoid,
+         CASE WHEN version = 4 THEN CAST(split_part(ip, '.', 1) AS INTEGER) = 10
+                   OR (CAST(split_part(ip, '.', 1) AS INTEGER) = 172
+                       AND CAST(split_part(ip, '.', 2) AS INTEGER) BETWEEN 16 AND 31)
+              WHEN version = 6 THEN length(split_part(ip, ':', 1)) = 4
+                   AND (split_part(ip, ':', 1) LIKE 'fc%' OR split_part(ip, ':', 1) LIKE 'fd%')
+              ELSE false END AS private
+  FROM pings
+), n AS (SELECT count(*) AS rows FROM p), m AS (SELECT count(*) AS rows FROM attributed_pings)
+SELECT 'ipv6' AS measure, '' AS value, count(*) FILTER (WHERE version = 6) AS rows,
+       count(*) FILTER (WHERE version = 6) / (SELECT rows FROM n) AS share FROM p
+UNION ALL SELECT 'private', '', count(*) FILTER (WHERE private), count(*) FILTER (WHERE private) / (SELECT rows FROM n) FROM p
+UNION ALL SELECT 'has_geoid', '', count(geoid), count(geoid) / (SELECT rows FROM n) FROM p
+UNION ALL SELECT 'brand', brand, count(*), count(*) / (SELECT rows FROM m) FROM attributed_pings GROUP BY brand
+UNION ALL SELECT 'classification', classification, count(*), count(*) / (SELECT rows FROM m)
+FROM attributed_pings GROUP BY classification
+"""

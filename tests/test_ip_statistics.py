@@ -1,7 +1,7 @@
 """Brand statistics of the attributed pings against plain SQL over the same rows.
 
 The attributed rows come from the checked attribution job and are registered
-in DuckDB as ``attributed_pings``; each statement in ``netreach.plans.ipgeo``
+in DuckDB as ``attributed_pings`` (the normalised rows as ``pings``); each statement in ``netreach.plans.ipgeo``
 states what its job returns.
 """
 
@@ -18,6 +18,9 @@ JOBS = {
     "error_cdf": (ipgeo.error_cdf, ipgeo.ERROR_CDF_SQL),
     "subnet_occupancy": (ipgeo.subnet_occupancy, ipgeo.SUBNET_OCCUPANCY_SQL),
     "active_subnet_rows": (ipgeo.active_subnet_rows, ipgeo.ACTIVE_SUBNET_ROWS_SQL),
+    "daily_brand_share": (ipgeo.daily_brand_share, ipgeo.DAILY_BRAND_SHARE_SQL),
+    "error_hotspots": (ipgeo.error_hotspots, ipgeo.ERROR_HOTSPOTS_SQL),
+    "address_shares": (ipgeo.address_shares, ipgeo.ADDRESS_SHARES_SQL),
 }
 
 
@@ -36,8 +39,10 @@ def attributed(spark):
     def get(folder):
         if folder not in cache:
             con = duckdb.connect()
-            frame = ipgeo.attribute_pings(spark, folder).toPandas()
+            # the attributed rows, with the vendor coordinates carried along
+            frame = ipgeo.attributed(spark, folder, extra=["mm_lat", "mm_lon"]).toPandas()
             con.register("attributed_pings", frame)
+            con.register("pings", ipgeo.load_pings(spark, folder).toPandas())
             cache[folder] = con
         return cache[folder]
 
