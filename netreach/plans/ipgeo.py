@@ -628,3 +628,9 @@ UNION ALL SELECT 'brand', brand, count(*), count(*) / (SELECT rows FROM m) FROM
 UNION ALL SELECT 'classification', classification, count(*), count(*) / (SELECT rows FROM m)
 FROM attributed_pings GROUP BY classification
 """
+
+# Reads the view ``pings`` holding the rows of ``load_pings``.
+SUBNET_ACTIVITY_SQL = """
+SELECT subnet, count(DISTINCT identifier) AS users, count(*) AS rows
+FROM pings GROUP BY subnet HAVING count(DISTINCT identifier) > 5 AND count(*) > 50
+"""

@@ -21,6 +21,7 @@ JOBS = {
     "daily_brand_share": (ipgeo.daily_brand_share, ipgeo.DAILY_BRAND_SHARE_SQL),
     "error_hotspots": (ipgeo.error_hotspots, ipgeo.ERROR_HOTSPOTS_SQL),
     "address_shares": (ipgeo.address_shares, ipgeo.ADDRESS_SHARES_SQL),
+    "subnet_activity": (ipgeo.subnet_activity, ipgeo.SUBNET_ACTIVITY_SQL),
 }
 
 
