@@ -90,3 +90,29 @@ def test_localizer_matches_numpy(spark, folder):
         assert got[axis].mean_error == pytest.approx(e.mean(), abs=1e-3)
         assert got[axis].p99_abs == pytest.approx(np.quantile(np.abs(e), 0.99), rel=1e-6, abs=1e-3)
         assert got[axis].max_abs == pytest.approx(np.abs(e).max(), rel=1e-6, abs=1e-3)
+
+
+@pytest.mark.parametrize("folder", folders(), ids=os.path.basename)
+def test_adoption_logit_matches_newton_fit(spark, folder):
+    from netreach.plans import adoption
+
+    features = list(adoption.LOGIT_FEATURES)
+    rows = [r for r in adoption.adoption_availability_table(spark, folder).collect()
+            if r.f_broadband is not None and all(getattr(r, f) is not None for f in features)]
+    x = np.array([[1.0] + [float(getattr(r, f)) for f in features] for r in rows])
+    y = np.array([r.f_broadband for r in rows], dtype=float)
+    beta = np.zeros(x.shape[1])
+    for _ in range(100):
+        p = 1.0 / (1.0 + np.exp(-x @ beta))
+        info = x.T @ (x * (p * (1 - p))[:, None])
+        step = np.linalg.solve(info, x.T @ (y - p))
+        beta += step
+        if np.max(np.abs(step)) < 1e-12:
+            break
+    p = 1.0 / (1.0 + np.exp(-x @ beta))
+    se = np.sqrt(np.diag(np.linalg.inv(x.T @ (x * (p * (1 - p))[:, None]))))
+    got = {r.term: r for r in adoption.adoption_logit(spark, folder).collect()}
+    for i, term in enumerate(["intercept"] + features):
+        assert got[term].n == len(rows)
+        assert got[term].coef == pytest.approx(beta[i], rel=1e-4, abs=1e-6), term
+        assert got[term].std_err == pytest.approx(se[i], rel=1e-4, abs=1e-6), term
