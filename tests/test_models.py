@@ -116,3 +116,35 @@ def test_adoption_logit_matches_newton_fit(spark, folder):
         assert got[term].n == len(rows)
         assert got[term].coef == pytest.approx(beta[i], rel=1e-4, abs=1e-6), term
         assert got[term].std_err == pytest.approx(se[i], rel=1e-4, abs=1e-6), term
+
+
+def newton_fitted(x, y):
+    beta = np.zeros(x.shape[1])
+    for _ in range(100):
+        p = 1.0 / (1.0 + np.exp(-x @ beta))
+        step = np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]), x.T @ (y - p))
+        beta += step
+        if np.max(np.abs(step)) < 1e-12:
+            break
+    return 1.0 / (1.0 + np.exp(-x @ beta))
+
+
+@pytest.mark.parametrize("folder", folders(), ids=os.path.basename)
+def test_compare_adoption_models_matches_newton_fits(spark, folder):
+    from netreach.plans import adoption
+
+    base = adoption.model_input(spark, folder).collect()
+    want = {}
+    for name, feats in adoption.MODEL_SETS.items():
+        rows = [r for r in base if r.f_broadband is not None and all(getattr(r, f) is not None for f in feats)]
+        x = np.array([[1.0] + [float(getattr(r, f)) for f in feats] for r in rows])
+        y = np.array([r.f_broadband for r in rows], dtype=float)
+        want[name] = (len(rows), float(np.corrcoef(newton_fitted(x, y), y)[0, 1]))
+    order = sorted(want, key=lambda m: -want[m][1])
+    got = {r.model: r for r in adoption.compare_adoption_models(spark, folder).collect()}
+    assert set(got) == set(want)
+    for name, (n, r) in want.items():
+        assert got[name].n == n, name
+        assert got[name].r == pytest.approx(r, rel=1e-5, abs=1e-7), name
+        assert got[name].rank == 1 + sum(1 for m in want if want[m][1] > r + 1e-9), name
+    assert [m for m in order] == sorted(got, key=lambda m: (got[m].rank, -got[m].r))
