@@ -112,28 +112,43 @@ class Encoder(dict):
     """
 
     SPACED = re.compile(r"\s*\S+|\s+")
+    # Stands between words that are encoded in one call; words that hold it are not.
+    MARK = "\x01"
 
-    def __init__(self, path: str, dtype: str = "<u2", most: int = 400_000):
+    def __init__(self, path: str, dtype: str = "<u2", most: int = 600_000):
         super().__init__()
         self.tokenizer, self.dtype, self.most = Tokenizer.from_file(path), np.dtype(dtype), most
         self.drops_space = not self._ids(" \n") and self._ids("a b") == self._ids("a") + self._ids("b")
-
-    def _ids(self, piece: str) -> list[int]:
-        return self.tokenizer.encode(piece, add_special_tokens=False).ids
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self._ids(piece), self.dtype).tobytes()
-        if len(piece) <= 50:
-            if len(self) >= self.most:
-                self.clear()
-            self[piece] = ids
-        return ids
+        self.mark = self._ids(self.MARK)
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode new pieces: words together, the ids cut where the mark between them stands."""
+        together = [p for p in pieces if self.MARK not in p] if self.drops_space and len(self.mark) == 1 else []
+        if together:
+            ids = np.array(self._ids(f" {self.MARK} ".join(together)), self.dtype)
+            marks = np.flatnonzero(ids == self.mark[0])
+            width, body = self.dtype.itemsize, ids.tobytes()
+            for piece, start, end in zip(together, [0, *((marks + 1) * width).tolist()], [*(marks * width).tolist(), len(body)]):
+                self[piece] = body[start:end]
+        for piece in pieces.difference(together):
+            self[piece] = np.array(self._ids(piece), self.dtype).tobytes()
 
     def encode(self, text: str | None) -> Iterator[bytes]:
         """The ids' bytes, a block of the text at a time."""
         for block in blocks(text):
             pieces = words(block) if self.drops_space else self.SPACED.findall(block)
-            yield b"".join(map(self.__getitem__, pieces))
+            ids = list(map(self.get, pieces))
+            new = [i for i, found in enumerate(ids) if found is None]
+            if new:
+                if len(self) + len(new) > self.most:
+                    self.clear()
+                self._learn({pieces[i] for i in new})
+                for i in new:
+                    ids[i] = self[pieces[i]]
+            yield b"".join(ids)
 
 
 _encoders: dict[tuple[str, str], Encoder] = {}
