@@ -27,6 +27,7 @@ SEEDS = ((0, 1, 2, 3, 5), (0, 1, 3, 4, 6), (0, 2, 3, 6, 7), (0, 1, 2, 3, 4))
 SIMILARITY = 0.8
 LEAST_WORDS = 8
 BLOCK_BYTES = 32 << 20
+BATCH_WORDS = 200_000
 
 WORD = re.compile(r"\w+")
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
@@ -69,50 +70,73 @@ class Index:
             places.append(at[order])
         return cls(vocabulary, np.array([item for item, _ in kept], np.int64), words, starts, hashes, places)
 
-    def hits(self, ids: np.ndarray) -> np.ndarray:
-        """Distinct (item number, document position less item position) of all seed hits."""
-        found = [np.empty((0, 2), np.int64)]
+    def hits(self, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(positions, places in the benchmark's words) of each seed's hits; unknown words are below 0."""
         known = np.concatenate([[0], np.cumsum(ids >= 0)])
         for seed, hashes, places in zip(SEEDS, self.hashes, self.places):
-            n = len(ids) - seed[-1]
-            if n <= 0 or known[-1] < len(seed):
-                continue
             # Every position of the seed must hold a word of the benchmark.
-            at = np.flatnonzero(known[seed[-1] + 1:] - known[:n] >= len(seed))
-            at = at[np.all([ids[at + offset] >= 0 for offset in seed], axis=0)]
+            at = np.flatnonzero(known[seed[-1] + 1:] - known[:max(len(ids) - seed[-1], 0)] >= len(seed))
+            for offset in seed:
+                at = at[ids[at + offset] >= 0]
             values = _hashes(ids, at, seed)
-            first, last = np.searchsorted(hashes, values), np.searchsorted(hashes, values, "right")
-            for document, a, b in zip(at[last > first], first[last > first], last[last > first]):
-                place = places[a:b]
-                item = np.searchsorted(self.starts, place, "right") - 1
-                found.append(np.stack([item, document - (place - self.starts[item])], axis=1))
-        return np.unique(np.concatenate(found), axis=0)
+            first = np.searchsorted(hashes, values)
+            hit = np.flatnonzero(np.append(hashes, 0)[first] == values)
+            hit = hit[first[hit] < len(hashes)]
+            counts = np.searchsorted(hashes, values[hit], "right") - first[hit]
+            within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            yield np.repeat(at[hit], counts), places[np.repeat(first[hit], counts) + within]
 
-    def overlaps(self, text: str | None) -> list[tuple[int, int, float]]:
-        """(item, first word, similarity) of the passages that the text contains.
+    def overlaps(self, texts: list[str | None]) -> list[list[tuple[int, int, float]]]:
+        """For each text (item, first word, similarity) of the passages that it contains.
 
         Similarity is the share of the passage's words that stand in the text in
         place. Where words were put in or left out, the parts around them are aligned
         on their own; a part counts if ``SIMILARITY`` of at least five words agree.
         """
-        best: dict[int, tuple[np.ndarray, int]] = {}
-        seen, carried = 0, np.empty(0, np.int64)
+        best: dict[tuple[int, int], tuple[np.ndarray, int]] = {}
         longest = int(np.diff(self.starts).max()) if len(self.items) else 0
-        for block in blocks(text):
-            new = np.fromiter(map(self.vocabulary.get, WORD.findall(block.lower()), repeat(-1)), np.int64)
-            ids = np.concatenate([carried, new])
-            for item, shift in self.hits(ids):
-                passage = self.words[self.starts[item]:self.starts[item + 1]]
-                a, b = max(-shift, 0), min(len(ids) - shift, len(passage))
-                agree = np.zeros(len(passage), bool)
-                agree[a:b] = ids[a + shift:b + shift] == passage[a:b]
-                agree = _dense(agree)
-                covered, first = best.get(item, (np.zeros(len(passage), bool), seen - len(carried) + max(shift, 0)))
-                best[item] = covered | agree, min(first, seen - len(carried) + max(shift, 0))
-            seen += len(new)
-            carried = ids[max(len(ids) - 2 * longest, 0):]
-        return [(int(self.items[item]), int(first), float(covered.mean()))
-                for item, (covered, first) in sorted(best.items()) if covered.mean() >= SIMILARITY]
+        held: list[tuple[int, int, np.ndarray]] = []  # text, number of its first word here, ids
+        size = 0
+        for i, text in enumerate(texts):
+            seen, carried = 0, np.empty(0, np.int64)
+            for block in blocks(text):
+                new = np.fromiter(map(self.vocabulary.get, WORD.findall(block.lower()), repeat(-1)), np.int64)
+                ids = np.concatenate([carried, new])
+                held.append((i, seen - len(carried), ids))
+                seen += len(new)
+                # A passage may run over the end of a block.
+                carried = ids[max(len(ids) - 2 * longest, 0):]
+                size += len(ids)
+                if size >= BATCH_WORDS:
+                    self._compare(held, best)
+                    held, size = [], 0
+        self._compare(held, best)
+        found: list[list[tuple[int, int, float]]] = [[] for _ in texts]
+        for (i, item), (covered, first) in sorted(best.items(), key=lambda x: x[0]):
+            if covered.mean() >= SIMILARITY:
+                found[i].append((int(self.items[item]), first, float(covered.mean())))
+        return found
+
+    def _compare(self, held: list[tuple[int, int, np.ndarray]], best: dict[tuple[int, int], tuple[np.ndarray, int]]) -> None:
+        """Align the passages at all hits in ``held`` and add the words that agree to ``best``."""
+        apart = np.full(max(seed[-1] for seed in SEEDS), -1)
+        joined = np.concatenate([x for _, _, ids in held for x in (ids, apart)] or [apart])
+        ends = np.cumsum([len(ids) + len(apart) for _, _, ids in held])
+        found = [np.empty((0, 3), np.int64)]
+        for at, place in self.hits(joined):
+            part = np.searchsorted(ends, at, "right")
+            item = np.searchsorted(self.starts, place, "right") - 1
+            start = np.array([0, *ends])[part]
+            found.append(np.stack([part, item, at - start - (place - self.starts[item])], axis=1))
+        for part, item, shift in np.unique(np.concatenate(found), axis=0).tolist():
+            i, number, ids = held[part]
+            passage = self.words[self.starts[item]:self.starts[item + 1]]
+            a, b = max(-shift, 0), min(len(ids) - shift, len(passage))
+            agree = np.zeros(len(passage), bool)
+            agree[a:b] = ids[a + shift:b + shift] == passage[a:b]
+            agree, first = _dense(agree), number + max(shift, 0)
+            covered, earlier = best.get((i, item), (agree, first))
+            best[i, item] = covered | agree, min(earlier, first)
 
 
 def _dense(agree: np.ndarray, least: int = 5) -> np.ndarray:
@@ -152,8 +176,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text
     def search(index: Broadcast):
         def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = [(doc_id, *overlap) for doc_id, body in zip(batch["id"].to_pylist(), batch["text"])
-                         for overlap in index.value.overlaps(body.as_py())]
+                overlaps = index.value.overlaps(batch["text"].to_pylist())
+                found = [(doc_id, *one) for doc_id, many in zip(batch["id"].to_pylist(), overlaps) for one in many]
                 columns = zip(*found) if found else [[]] * 4
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.float64()])],
@@ -177,5 +201,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text")
 def _is_clean(index: Broadcast):
     @F.pandas_udf("boolean")
     def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([not index.value.overlaps(text) for text in texts], dtype=bool)
+        return pd.Series([not found for found in index.value.overlaps(texts.tolist())], dtype=bool)
     return of

@@ -43,10 +43,9 @@ class Pieces(dict):
         least = min(s for s in scores.values() if s > -1e8)
         self.scores = {model.id_to_piece(i): (max(score, least), i) for i, score in scores.items()}
         self.unknown_score = least - UNKNOWN_PENALTY
-        self.longest: dict[str, int] = {}
-        for piece in self.scores:
-            self.longest[piece[0]] = max(self.longest.get(piece[0], 0), len(piece))
-        self.reach = max(self.longest.values())
+        self.reach = max(map(len, self.scores))
+        # Pieces, and beginnings of pieces, which tell the search when to stop.
+        self.begun = {piece[:n]: (-np.inf, -1) for piece in self.scores for n in range(1, len(piece))} | self.scores
         # Whether every space starts a piece, so that words can be encoded one by one.
         self.by_word = not any(SPACE in piece.lstrip(SPACE) for piece in self.scores)
         self.texts = [b""] * len(ids)
@@ -63,50 +62,61 @@ class Pieces(dict):
         """Ids of the best cut of ``marked``, in which ``SPACE`` stands for spaces."""
         ids: list[int] = []
         start = 0  # the text before is committed
-        best: list[tuple[float, int, int]] = [(0.0, -1, -1)]  # score, last boundary, last piece; from start on
+        # For each boundary from start on: the best score, the boundary before and the piece between.
+        scores, before, pieces = [0.0], [-1], [-1]
+        begun, longest, unknown = self.begun.get, len(marked), self.unknown_score
         check = 4 * self.reach
-        for at, char in enumerate(marked):
-            score = best[at - start][0]
-            ends = range(1, min(self.longest.get(char, 0), len(marked) - at) + 1)
-            best.extend([(-np.inf, -1, -1)] * (at - start + max(len(ends), 1) + 1 - len(best)))
-            single = False
-            for length in ends:
-                found = self.scores.get(marked[at:at + length])
-                if found:
-                    single = single or length == 1
-                    if score + found[0] > best[at - start + length][0]:
-                        best[at - start + length] = (score + found[0], at, found[1])
-            if not single and score + self.unknown_score > best[at - start + 1][0]:
-                best[at - start + 1] = (score + self.unknown_score, at, -1)
-            if at + 1 - start >= check:
-                meet = self._meeting(best, start, at + 1)
+        for at in range(longest):
+            here = at - start
+            score, place, single = scores[here], here, False
+            for end in range(at + 1, longest + 1):
+                found = begun(marked[at:end])
+                if found is None:
+                    break
+                place += 1
+                if place == len(scores):
+                    scores.append(-np.inf)
+                    before.append(-1)
+                    pieces.append(-1)
+                if found[1] >= 0:
+                    single = single or end == at + 1
+                    if score + found[0] > scores[place]:
+                        scores[place], before[place], pieces[place] = score + found[0], at, found[1]
+            if not single:
+                if here + 1 == len(scores):
+                    scores.append(-np.inf)
+                    before.append(-1)
+                    pieces.append(-1)
+                if score + unknown > scores[here + 1]:
+                    scores[here + 1], before[here + 1], pieces[here + 1] = score + unknown, at, -1
+            if here + 1 >= check:
+                meet = self._meeting(before, start, at + 1)
                 if meet > start:
-                    ids += self._path(marked, best, start, meet)
-                    best, start = best[meet - start:], meet
+                    ids += self._path(marked, before, pieces, start, meet)
+                    scores, before, pieces = (x[meet - start:] for x in (scores, before, pieces))
+                    start = meet
                 check = at + 1 - start + 4 * self.reach
-        return ids + self._path(marked, best, start, len(marked))
+        return ids + self._path(marked, before, pieces, start, longest)
 
-    def _meeting(self, best: list[tuple[float, int, int]], start: int, at: int) -> int:
+    def _meeting(self, before: list[int], start: int, at: int) -> int:
         """The last boundary that all open paths share, or ``start``.
 
         Open are the boundaries from which a later piece may start: ``at`` and
         those after it that a piece reaches already.
         """
-        open_ends = {at} | {best[end - start][1] for end in range(at + 1, start + len(best))
-                            if best[end - start][1] >= start}
+        open_ends = {at} | {back for back in before[at + 1 - start:] if back >= start}
         while len(open_ends) > 1:
             last = max(open_ends)
             open_ends.remove(last)
-            open_ends.add(max(best[last - start][1], start))
+            open_ends.add(max(before[last - start], start))
         return open_ends.pop()
 
-    def _path(self, marked: str, best: list[tuple[float, int, int]], start: int, end: int) -> list[int]:
-        back: list[list[int]] = []
+    def _path(self, marked: str, before: list[int], pieces: list[int], start: int, end: int) -> list[int]:
+        back: list[int] = []
         while end > start:
-            _, before, piece = best[end - start]
-            back.append([piece] if piece >= 0 else self._spelled(marked[before]))
-            end = before
-        return [i for ids in reversed(back) for i in ids]
+            piece, end = pieces[end - start], before[end - start]
+            back += [piece] if piece >= 0 else reversed(self._spelled(marked[end]))
+        return back[::-1]
 
     def __missing__(self, word: str) -> bytes:
         ids = np.array(self.search(word), np.int32).tobytes()

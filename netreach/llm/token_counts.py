@@ -82,57 +82,75 @@ class Counter(dict):
     needs a tokenizer that drops white space.
     """
 
-    def __init__(self, path: str, most: int = 400_000):
+    MARK = "\x01"
+
+    def __init__(self, path: str, most: int = 600_000):
         super().__init__()
         self.tokenizer, self.merges, self.most = Tokenizer.from_file(path), Merges(path), most
         if self.parts(" ") or self.parts("a b") != self.parts("a") + self.parts("b"):
             raise ValueError(f"the tokenizer keeps white space: {path}")
+        self.mark, = self.parts(self.MARK)
         special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
 
-    def parts(self, word: str) -> list[str]:
-        """What the library's own rules for normal forms and splits make of a word."""
+    def parts(self, text: str) -> list[str]:
+        """What the library's own rules for normal forms and splits make of a text."""
         if self.tokenizer.normalizer:
-            word = self.tokenizer.normalizer.normalize_str(word)
-        return [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word)] if word else []
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)] if text else []
 
     def learn(self, new: set[str]) -> None:
-        """Count the tokens of ``new`` words. Special strings within them count as one each."""
-        new = list(new)
-        parts, owner = [], []
-        counts = np.zeros(len(new), np.int64)
-        for i, word in enumerate(new):
-            pieces = self.special.split(word)
+        """Count the tokens of ``new`` words. Special strings within them count as one each.
+
+        Words are split together, with a mark between them; those that hold the mark
+        or a special string are split one by one.
+        """
+        single = {word for word in new if self.MARK in word or self.special.search(word)}
+        order = [*new.difference(single), *single]
+        counts = np.zeros(len(order), np.int64)
+        parts, owner, word = [], [], 0
+        for part in self.parts(f" {self.MARK} ".join(order[:len(order) - len(single)])):
+            if part == self.mark:
+                word += 1
+            else:
+                parts.append(part)
+                owner.append(word)
+        for i in range(len(order) - len(single), len(order)):
+            pieces = self.special.split(order[i])
             counts[i] = len(pieces) - 1
-            for piece in pieces:
-                split = self.parts(piece)
-                parts += split
-                owner += [i] * len(split)
+            split = [part for piece in pieces for part in self.parts(piece)]
+            parts += split
+            owner += [i] * len(split)
         if parts:
             np.add.at(counts, owner, self.merges.count(parts))
-        self.update(zip(new, counts.tolist()))
+        self.update(zip(order, counts.tolist()))
 
     def count(self, texts: list[str | None]) -> list[int]:
         """Tokens of each text, the texts' words being merged together block by block."""
         totals = [0] * len(texts)
-        held, size = [], 0
+        new: list[tuple[int, list[str]]] = []  # the words of each text that have no count yet
+        size = 0
         for i, text in enumerate(texts):
             for block in blocks(text):
-                held.append((i, words(block)))
-                size += len(block)
-                if size >= 4_000_000:
-                    self._add(held, totals)
-                    held, size = [], 0
-        self._add(held, totals)
+                found = words(block)
+                counts = list(map(self.get, found))
+                missing = [word for word, count in zip(found, counts) if count is None]
+                totals[i] += sum(filter(None, counts))
+                new.append((i, missing))
+                size += len(missing)
+                if size >= 500_000:
+                    self._add(new, totals)
+                    new, size = [], 0
+        self._add(new, totals)
         return totals
 
-    def _add(self, held: list[tuple[int, list[str]]], totals: list[int]) -> None:
-        used = set().union(*[found for _, found in held])
-        if len(self) + len(used - self.keys()) > self.most:
+    def _add(self, new: list[tuple[int, list[str]]], totals: list[int]) -> None:
+        distinct = set().union(*[missing for _, missing in new])
+        if len(self) + len(distinct) > self.most:
             self.clear()
-        self.learn(used - self.keys())
-        for i, found in held:
-            totals[i] += sum(map(self.__getitem__, found))
+        self.learn(distinct)
+        for i, missing in new:
+            totals[i] += sum(map(self.__getitem__, missing))
 
 
 _counters: dict[str, Counter] = {}
