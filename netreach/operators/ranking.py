@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from netreach.session import save_table
+
 
 def _as_sort(c: str | Column) -> Column:
     return F.col(c).asc_nulls_last() if isinstance(c, str) else c
@@ -32,13 +34,16 @@ def positions_in_groups(df: DataFrame, group_cols: Sequence[str], order: Sequenc
 
     ``order`` should make the order total for the columns the caller keeps, so
     that equal-keyed rows are interchangeable. Optionally adds the group size.
+
+    The partitioned rows are saved once. Range bounds are sampled, so partitioning
+    them again for the counts could cut elsewhere and give wrong positions.
     """
     group_cols = list(group_cols)
     sort_keys = [F.col(g).asc_nulls_last() for g in group_cols] + [_as_sort(o) for o in order]
-    tagged = (df.repartitionByRange(*sort_keys)
-              .sortWithinPartitions(*sort_keys)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
+    tagged = save_table(df.repartitionByRange(*sort_keys)
+                        .sortWithinPartitions(*sort_keys)
+                        .withColumn("_pid", F.spark_partition_id())
+                        .withColumn("_mid", F.monotonically_increasing_id()), "positions")
     spans = tagged.groupBy("_pid", *group_cols).agg(F.min("_mid").alias("_first"),
                                                      F.count(F.lit(1)).alias("_cnt"))
     by_group = Window.partitionBy(*group_cols).orderBy("_pid")
@@ -59,21 +64,45 @@ def positions_in_groups(df: DataFrame, group_cols: Sequence[str], order: Sequenc
     return out
 
 
+def _running_counts(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Add ``_last``, the sum of ``_c`` up to each ``_v`` in its group, and ``_n``, the group's sum.
+
+    The sum runs within each range partition; what lies in the partitions before is
+    added from one row per (partition, group).
+    """
+    keys = [F.col(g).asc_nulls_last() for g in group_cols] + [F.col("_v").asc()]
+    parts = save_table(counts.repartitionByRange(*keys).withColumn("_pid", F.spark_partition_id()), "counts")
+    spans = parts.groupBy("_pid", *group_cols).agg(F.sum("_c").alias("_sum"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select(F.col("_pid").alias("_spid"), *[F.col(g).alias(f"_g{i}") for i, g in enumerate(group_cols)],
+                         F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"),
+                         F.sum("_sum").over(Window.partitionBy(*group_cols)).alias("_n"))
+    within = Window.partitionBy("_pid", *group_cols).orderBy("_v")
+    on = F.col("_pid") == F.col("_spid")
+    for i, g in enumerate(group_cols):
+        on = on & F.col(g).eqNullSafe(F.col(f"_g{i}"))
+    return parts.withColumn("_within", F.sum("_c").over(within)).join(spans, on).select(
+        *group_cols, "_v", "_c", (F.col("_before") + F.col("_within")).alias("_last"), "_n")
+
+
 def percentiles(df: DataFrame, group_cols: Sequence[str], value: str,
                 probs: Sequence[float], names: Sequence[str] | None = None,
                 count_col: str | None = "n") -> DataFrame:
     """Interpolated percentiles per group (position (n-1)*p between closest ranks).
 
-    NULL values are ignored; groups with no value are absent. Every row gets
-    its position and its group's size from ``positions_in_groups``; only the
-    two rows around each requested position pass the filter, and one small
-    aggregate interpolates between them.
+    NULL values are ignored; groups with no value are absent. Equal values are
+    counted before anything is sorted, so one that most rows share costs no more
+    than others. Each distinct value then gets the positions it takes up, only the
+    values at the wanted positions pass the filter, and one small aggregate
+    interpolates between them.
     """
     group_cols = list(group_cols)
     names = list(names) if names else [f"p{int(round(p * 100))}" for p in probs]
-    vals = df.select(*group_cols, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ranked = positions_in_groups(vals, group_cols, ["_v"], pos_col="_pos", count_col="_n")
-    n, pos = F.col("_n"), F.col("_pos")
+    counts = (df.select(*group_cols, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+              .groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    ranked = _running_counts(counts, group_cols)
+    n, last = F.col("_n"), F.col("_last")
+    first = last - F.col("_c") + 1
 
     def lo(p: float):
         return F.floor((n - 1) * p) + 1
@@ -81,14 +110,17 @@ def percentiles(df: DataFrame, group_cols: Sequence[str], value: str,
     def hi(p: float):
         return F.least(lo(p) + 1, n)
 
+    def holds(pos: Column) -> Column:
+        return (first <= pos) & (pos <= last)
+
     wanted = F.lit(False)
     for p in probs:
-        wanted = wanted | (pos == lo(p)) | (pos == hi(p))
+        wanted = wanted | holds(lo(p)) | holds(hi(p))
     picked = ranked.where(wanted)
     aggs = []
     for i, p in enumerate(probs):
-        aggs.append(F.max(F.when(pos == lo(p), F.col("_v"))).alias(f"_a{i}"))
-        aggs.append(F.max(F.when(pos == hi(p), F.col("_v"))).alias(f"_b{i}"))
+        aggs.append(F.max(F.when(holds(lo(p)), F.col("_v"))).alias(f"_a{i}"))
+        aggs.append(F.max(F.when(holds(hi(p)), F.col("_v"))).alias(f"_b{i}"))
     aggs.append(F.first("_n").alias("_n"))
     per = picked.groupBy(*group_cols).agg(*aggs)
     outs = []
