@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -35,8 +36,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "netre
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    If the session has none (a local run or a test), a fresh private folder is
-    made and registered, so later calls and ``DataFrame.checkpoint`` use it.
+    If a local session has none, a fresh private folder is made and registered, so
+    later calls and ``DataFrame.checkpoint`` use it. On a cluster such a folder
+    would lie on each machine's own disk, so the setting is required there.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -44,6 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
     sc_dir = spark.sparkContext.getCheckpointDir()
     if sc_dir:
         return sc_dir.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     path = tempfile.mkdtemp(prefix="netreach-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
