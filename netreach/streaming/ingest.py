@@ -55,6 +55,7 @@ def ingest_measurements_stream(spark: SparkSession, root: str, name: str = "http
     """
     key = hashlib.md5(f"{root.rstrip('/')}/{name}".encode()).hexdigest()[:16]
     base = f"{shared_dir(spark)}/ingest-{name}-{key}"
-    out = ingest_incremental(spark, root, SCHEMAS[name], measurement_rows, f"{base}/table", f"{base}/checkpoint",
-                             partition_by=["month"], glob=f"{name}.parquet")
+    # The pattern matches a single file as well as a folder of part files.
+    out = ingest_incremental(spark, f"{root}/{name}.parquet*", SCHEMAS[name], measurement_rows, f"{base}/table",
+                             f"{base}/checkpoint", partition_by=["month"])
     return out.select(*STREAM_COLUMNS, "month")
