@@ -38,6 +38,8 @@ def parse_address(text: str | None, v4_bits: int = 24, v6_bits: int = 48):
     if text is None:
         return (None, None, None, None)
     t = text.strip()
+    if "%" in t:  # a zone id names an interface of one machine and is no part of the address
+        return (None, None, None, None)
     try:
         addr = ipaddress.ip_address(t)
     except ValueError:

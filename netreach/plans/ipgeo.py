@@ -366,8 +366,9 @@ BRAND_ORDER = ("Summit", "Lakeshore", "Metrowave", "Ridgeway")
 
 def nearest_day(local_text) -> F.Column:
     """Date nearest to a 'YYYY-MM-DD HH:MM:SS' wall-clock time; exact noon rounds
-    half-even on the day number since 1970-01-01."""
-    ts = F.to_timestamp_ntz(local_text, F.lit("yyyy-MM-dd HH:mm:ss"))
+    half-even on the day number since 1970-01-01. NULL if the text is no such time."""
+    is_time = local_text.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$")
+    ts = F.when(is_time, local_text).try_cast("timestamp_ntz")
     days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date"))
     frac = (F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)) / 86400.0
     return F.date_from_unix_date(F.rint(days + frac).cast("int"))
