@@ -30,7 +30,7 @@ class Pieces(dict):
 
     WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, most: int = 800_000):
         super().__init__()
         model = SentencePieceProcessor(model_file=path)
         self.most, self.unknown = most, model.unk_id()
@@ -62,40 +62,40 @@ class Pieces(dict):
         """Ids of the best cut of ``marked``, in which ``SPACE`` stands for spaces."""
         ids: list[int] = []
         start = 0  # the text before is committed
-        # For each boundary from start on: the best score, the boundary before and the piece between.
-        scores, before, pieces = [0.0], [-1], [-1]
         begun, longest, unknown = self.begun.get, len(marked), self.unknown_score
         check = 4 * self.reach
+        # For each boundary from start on: the best score, the boundary before and the piece between.
+        # There is room for all that pieces reach before the next check.
+        size = min(longest, check + self.reach) + 1
+        scores, before, pieces = [0.0] + [-np.inf] * (size - 1), [-1] * size, [-1] * size
         for at in range(longest):
-            here = at - start
-            score, place, single = scores[here], here, False
+            place = at - start
+            score, single = scores[place], False
             for end in range(at + 1, longest + 1):
                 found = begun(marked[at:end])
                 if found is None:
                     break
                 place += 1
-                if place == len(scores):
-                    scores.append(-np.inf)
-                    before.append(-1)
-                    pieces.append(-1)
-                if found[1] >= 0:
-                    single = single or end == at + 1
-                    if score + found[0] > scores[place]:
-                        scores[place], before[place], pieces[place] = score + found[0], at, found[1]
-            if not single:
-                if here + 1 == len(scores):
-                    scores.append(-np.inf)
-                    before.append(-1)
-                    pieces.append(-1)
-                if score + unknown > scores[here + 1]:
-                    scores[here + 1], before[here + 1], pieces[here + 1] = score + unknown, at, -1
-            if here + 1 >= check:
+                value, piece = found
+                if piece >= 0:
+                    if end == at + 1:
+                        single = True
+                    if score + value > scores[place]:
+                        scores[place], before[place], pieces[place] = score + value, at, piece
+            place = at - start + 1
+            if not single and score + unknown > scores[place]:
+                scores[place], before[place], pieces[place] = score + unknown, at, -1
+            if place >= check:
                 meet = self._meeting(before, start, at + 1)
                 if meet > start:
                     ids += self._path(marked, before, pieces, start, meet)
                     scores, before, pieces = (x[meet - start:] for x in (scores, before, pieces))
                     start = meet
                 check = at + 1 - start + 4 * self.reach
+                more = min(longest - start, check + self.reach) + 1 - len(scores)
+                scores += [-np.inf] * more
+                before += [-1] * more
+                pieces += [-1] * more
         return ids + self._path(marked, before, pieces, start, longest)
 
     def _meeting(self, before: list[int], start: int, at: int) -> int:
@@ -134,7 +134,7 @@ class Pieces(dict):
         """
         if not text:
             return np.empty(0, np.int32)
-        parts = []
+        parts: list[bytes] = []
         for i, part in enumerate(text.split(SPACE)):
             if i:
                 parts.append(np.array(self._spelled(SPACE), np.int32).tobytes())
