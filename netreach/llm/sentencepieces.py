@@ -144,7 +144,7 @@ class Pieces(dict):
         return np.frombuffer(b"".join(parts), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.texts.__getitem__, ids)).decode(errors="replace")[1:]
+        return b"".join(map(self.texts.__getitem__, np.asarray(ids).tolist())).decode(errors="replace")[1:]
 
 
 _models: dict[str, Pieces] = {}
@@ -165,7 +165,8 @@ def encode(text: Column, model: str) -> Column:
     @F.pandas_udf("array<int>")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([_model(model).encode(t) for t in texts], dtype=object)
-    return of(text)
+    # Spark repeats a deterministic function for each use of its column.
+    return of.asNondeterministic()(text)
 
 
 def decode(ids: Column, model: str) -> Column:
