@@ -1,7 +1,8 @@
 """Spatial joins by grid-cell equi-join instead of a nested loop.
 
-Each polygon is exploded to the grid cells its bounding box covers; each point
-falls in exactly one cell, so a (point, polygon) candidate pair appears once.
+Each polygon is exploded to the grid cells its bounding box covers, large ones on
+a coarser grid; each point falls in exactly one cell of a grid, so a (point,
+polygon) candidate pair appears once.
 Candidates are then filtered by bounding box and decided by the exact
 point-in-shape predicate. The polygon side is usually a dimension table
 (tracts), so adaptive execution broadcasts it when it proves small; otherwise
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netreach.functions.geo import point_in_shape_sql, shape_measures
@@ -47,18 +48,23 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame, id_col: str, x: s
     if cell is None:
         cell = default_cell(polygons, geom)
     polys = with_bounds(polygons.select(key, geom), geom)
-    polys = polys.select(
-        key, geom, "_b",
-        F.explode(F.sequence(F.floor(F.col("_b.xmin") / cell).cast("long"),
-                             F.floor(F.col("_b.xmax") / cell).cast("long"))).alias("_cx"))
-    polys = polys.select(
-        key, geom, "_b", "_cx",
-        F.explode(F.sequence(F.floor(F.col("_b.ymin") / cell).cast("long"),
-                             F.floor(F.col("_b.ymax") / cell).cast("long"))).alias("_cy"))
-    pts = (points.select(id_col, *carry, x, y).where(F.col(x).isNotNull() & F.col(y).isNotNull())
-           .withColumn("_cx", F.floor(F.col(x) / cell).cast("long"))
-           .withColumn("_cy", F.floor(F.col(y) / cell).cast("long")))
-    cand = pts.join(polys, ["_cx", "_cy"], "inner")
+    side = F.greatest(F.col("_b.xmax") - F.col("_b.xmin"), F.col("_b.ymax") - F.col("_b.ymin"))
+    # A shape wider than two cells goes to a grid of larger cells, so none is copied to more than nine.
+    polys = polys.where(side.isNotNull()).withColumn(
+        "_grid", F.greatest(F.lit(0), F.ceil(F.log(4.0, F.greatest(side, F.lit(cell)) / (2 * cell)))).cast("int"))
+    grids = [row[0] for row in polys.select("_grid").distinct().collect()]
+
+    def number(c: Column) -> Column:
+        return F.floor(c / (cell * F.pow(F.lit(4.0), F.col("_grid")))).cast("long")
+
+    for axis in "xy":
+        polys = polys.withColumn(f"_c{axis}", F.explode(F.sequence(number(F.col(f"_b.{axis}min")),
+                                                                   number(F.col(f"_b.{axis}max")))))
+    pts = points.select(id_col, *carry, x, y).where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    pts = pts.withColumn("_grid", F.explode(F.array(*map(F.lit, grids)).cast("array<int>")) if len(grids) != 1
+                         else F.lit(grids[0]))
+    cand = pts.withColumn("_cx", number(F.col(x))).withColumn("_cy", number(F.col(y))).join(
+        polys, ["_grid", "_cx", "_cy"], "inner")
     inside = cand.where(
         (F.col(x) > F.col("_b.xmin")) & (F.col(x) < F.col("_b.xmax"))
         & (F.col(y) > F.col("_b.ymin")) & (F.col(y) < F.col("_b.ymax"))

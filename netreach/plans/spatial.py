@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netreach.functions.geo import shape_measures
-from netreach.operators.polygons import clip_to_box, overlap_share, ring_array, signed_area
+from netreach.operators.polygons import overlap, rectangle, region as region_shape, ring_array, signed_area
 from netreach.operators.spatial import default_cell, points_in_polygons, with_bounds
 from netreach.plans.adoption import build_tract_profile
 from netreach.plans.panel import income_classes
@@ -53,7 +53,8 @@ def tracts_in_region_of(tracts: DataFrame, region: Sequence[tuple[float, float]]
     b = with_bounds(tracts.select("geoid", "geom"), "geom")
     near = b.where((F.col("_b.xmax") >= min(xs)) & (F.col("_b.xmin") <= max(xs))
                    & (F.col("_b.ymax") >= min(ys)) & (F.col("_b.ymin") <= max(ys)))
-    shared = near.select("geoid", overlap_share("geom", region).alias("share"))
+    shared = near.where(F.col("_b.area") > 0).select(
+        "geoid", (overlap("geom", region_shape(region)).area / F.col("_b.area")).alias("share"))
     return shared.where(F.col("share") > min_share)
 
 
@@ -70,7 +71,7 @@ def clip_shapes(shapes: DataFrame, box: Sequence[float], key: str = "geoid") ->
     b = with_bounds(shapes.select(key, "geom"), "geom")
     near = b.where((F.col("_b.xmax") > x0) & (F.col("_b.xmin") < x1) & (F.col("_b.ymax") > y0)
                    & (F.col("_b.ymin") < y1))
-    cut = near.select(key, clip_to_box("geom", box).alias("_c"))
+    cut = near.select(key, overlap("geom", rectangle(box)).alias("_c"))
     return cut.where(F.col("_c.area") > 0).select(key, "_c.area", "_c.xmin", "_c.ymin", "_c.xmax", "_c.ymax")
 
 

@@ -10,7 +10,6 @@ from netreach.operators.hull import hull_areas
 from netreach.operators.neighbors import knn_regress
 from netreach.operators.ranking import average_rank, percentiles, positions_in_groups
 from netreach.operators.spatial import points_in_polygons
-from netreach.operators.polygons import clip_convex, ring_overlap, signed_area
 
 
 def test_positions_split_hot_group(spark):
@@ -112,10 +111,3 @@ def test_points_in_polygons_edges_holes_and_overlap(spark):
     # (0, 5) and (4, 5) lie on edges and (5, 5) in the hole, so they match nothing; (9, 9) is in both
     # shapes and takes the smaller key; (10, 10) is a corner of shape 1 but strictly inside shape 2.
     assert got == {1: 1, 5: 1, 6: 2, 8: 2}
-
-
-def test_polygon_overlap_concave():
-    a = np.array([[0, 0], [4, 0], [4, 4], [0, 4]], dtype=float)
-    l_shape = np.array([[2, 2], [6, 2], [6, 3], [3, 3], [3, 6], [2, 6]], dtype=float)
-    assert ring_overlap(a, l_shape) == pytest.approx(3.0)
-    assert abs(signed_area(clip_convex(a, np.array([[1, 1], [3, 1], [3, 3], [1, 3]], dtype=float)))) == pytest.approx(4)
