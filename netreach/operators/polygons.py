@@ -12,7 +12,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from netreach.functions.columns import col
 from netreach.functions.geo import shape_measures
 
 SHAPE = "array<array<array<struct<x:double,y:double>>>>"
+ARROW_SHAPE = pa.list_(pa.list_(pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()}))))
 # Numbers held at a time when two shapes have many vertices.
 BLOCK = 1_000_000
 # Trapezoids thinner than this (in degrees) come from rounding along shared borders.
@@ -40,12 +42,22 @@ def signed_area(p: np.ndarray) -> float:
     return float((np.dot(x, np.roll(y, -1)) - np.dot(y, np.roll(x, -1))) / 2.0)
 
 
-def edges(shape) -> np.ndarray:
-    """(x, y, x, y) of a shape's edges, drawn from left to right; upright ones are left out."""
-    rings = [ring_array(ring) for part in ([] if shape is None else shape) for ring in part]
-    found = np.concatenate([np.hstack([r, np.roll(r, -1, axis=0)]) for r in rings] or [np.zeros((0, 4))])
+def edges_of(shapes: pa.Array) -> list[np.ndarray]:
+    """For each shape (x, y, x, y) of its edges, drawn from left to right; upright ones are left out."""
+    def bounds(lists: pa.Array) -> np.ndarray:
+        return np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))])
+
+    parts = shapes.flatten()
+    rings = parts.flatten()
+    vertices, of_ring = rings.flatten(), bounds(rings)
+    xy = np.column_stack([vertices.field(axis).to_numpy(zero_copy_only=False) for axis in ("x", "y")])
+    after = np.arange(1, len(xy) + 1)
+    filled = of_ring[1:] > of_ring[:-1]
+    after[of_ring[1:][filled] - 1] = of_ring[:-1][filled]
+    found = np.hstack([xy, xy[after]])
     found = np.where(found[:, :1] <= found[:, 2:3], found, found[:, [2, 3, 0, 1]])
-    return found[found[:, 0] < found[:, 2]]
+    of_shape = of_ring[bounds(parts)[bounds(shapes)]]
+    return [e[e[:, 0] < e[:, 2]] for e in (found[i:j] for i, j in zip(of_shape, of_shape[1:]))]
 
 
 def _height(of: np.ndarray, x: np.ndarray) -> np.ndarray:
@@ -123,29 +135,23 @@ def joined(pieces: np.ndarray) -> list[list[list[dict[str, float]]]]:
     return [[[{"x": x, "y": y} for x, y in [*low, *reversed(high), low[0]]]] for low, high in parts]
 
 
-def _pairwise(a: pd.Series, b: pd.Series) -> Iterator[np.ndarray]:
-    """The overlap of each pair. The edges of a shape that follows itself are kept."""
-    last, of_last = None, None
-    for one, other in zip(a, b):
-        if other is not last:
-            last, of_last = other, edges(other)
-        yield trapezoids(edges(one), of_last)
-
-
 def overlap(a: str | Column, b: str | Column) -> Column:
     """struct<area, xmin, ymin, xmax, ymax> of what two shapes share; area 0 and no bounds if nothing."""
-    @F.pandas_udf("area double, xmin double, ymin double, xmax double, ymax double")
-    def of(a: pd.Series, b: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([measures(p) for p in _pairwise(a, b)], columns=["area", "xmin", "ymin", "xmax", "ymax"],
-                            dtype="float64")
+    names = ["area", "xmin", "ymin", "xmax", "ymax"]
+
+    @F.arrow_udf(", ".join(f"{n} double" for n in names))
+    def of(a: pa.Array, b: pa.Array) -> pa.Array:
+        rows = [measures(trapezoids(*pair)) for pair in zip(edges_of(a), edges_of(b))]
+        return pa.StructArray.from_arrays([pa.array(c, pa.float64()) for c in zip(*rows)] or [pa.array([], pa.float64())] * 5,
+                                          names)
     return of(col(a), col(b))
 
 
 def shared_shape(a: str | Column, b: str | Column) -> Column:
     """The shape that two shapes share, without parts if they share nothing."""
-    @F.pandas_udf(SHAPE)
-    def of(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([joined(p) for p in _pairwise(a, b)], dtype=object)
+    @F.arrow_udf(SHAPE)
+    def of(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array([joined(trapezoids(*pair)) for pair in zip(edges_of(a), edges_of(b))], ARROW_SHAPE)
     return of(col(a), col(b))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from netreach.functions.columns import ratio, round_half_even, safe_log
 from netreach.plans import availability as av
+from netreach.sources.features import write_features
 from netreach.sources.sinks import write_table
 from netreach.sources.tables import read_table
 
@@ -224,30 +225,11 @@ def compare_adoption_models(spark: SparkSession, root: str,
 # --- feature export -------------------------------------------------------------------
 
 def export_tract_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Tract features per place slug; with ``out``, one GeoJSON collection file per slug.
-
-    A place holds a bounded number of tracts, so each collection is assembled
-    from one place's features only.
-    """
+    """Tract features per place slug; with ``out``, one GeoJSON collection file per slug."""
     table = adoption_availability_table(spark, root).where(F.col("place").isNotNull())
     shapes = read_table(spark, root, "tracts", ["geoid", "geom"])
     rows = table.join(shapes, "geoid", "inner").withColumn(
         "slug", F.regexp_replace(F.lower("place"), " ", "_"))
     if out is not None:
-        write_feature_collections(rows, out)
+        write_features(rows, out, ["geoid", "f_broadband", "log_mhi", "nisp", "max_dn"], ["geoid"], by=["slug"])
     return rows.select("slug", "geoid", "f_broadband", "log_mhi", "nisp", "max_dn")
-
-
-def write_feature_collections(rows: DataFrame, out: str) -> None:
-    coords = F.transform("geom", lambda part: F.transform(
-        part, lambda ring: F.transform(ring, lambda v: F.array(v.x, v.y))))
-    feature = F.to_json(F.struct(
-        F.lit("Feature").alias("type"),
-        F.struct(F.lit("MultiPolygon").alias("type"), coords.alias("coordinates")).alias("geometry"),
-        F.struct("geoid", "f_broadband", "log_mhi", "nisp", "max_dn").alias("properties")))
-    per_place = rows.select("slug", "geoid", feature.alias("f")).groupBy("slug").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("geoid", "f"))), lambda s: s.f), ",")
-        .alias("features"))
-    text = per_place.select("slug", F.concat(F.lit('{"type":"FeatureCollection","features":['),
-                                             F.col("features"), F.lit("]}")).alias("value"))
-    text.repartition("slug").write.mode("overwrite").partitionBy("slug").text(out)

@@ -125,6 +125,21 @@ def tract_provider_counts(spark: SparkSession, root: str) -> DataFrame:
     return tract_provider_counts_of(read_table(spark, root, "filings", cols))
 
 
+def provider_share_by_tract_of(clean: DataFrame) -> DataFrame:
+    """Per tract and provider, the share of the tract's filed blocks in which the provider files."""
+    filed = clean.select(F.expr(f"geoid div {BLOCK_TO_TRACT}").alias("tract"), "geoid", "provider").distinct()
+    served = filed.groupBy("tract", "provider").agg(F.count(F.lit(1)).alias("blocks"))
+    providers = served.groupBy("tract").agg(F.count("provider").alias("providers"))
+    blocks = filed.select("tract", "geoid").distinct().groupBy("tract").agg(F.count(F.lit(1)).alias("tract_blocks"))
+    return served.join(blocks, "tract").join(providers, "tract").select(
+        "tract", "provider", "blocks", "tract_blocks", (F.col("blocks") / F.col("tract_blocks")).alias("share"),
+        "providers", (F.col("providers") == 1).alias("sole"))
+
+
+def provider_share_by_tract(spark: SparkSession, root: str) -> DataFrame:
+    return provider_share_by_tract_of(load_filings(spark, root))
+
+
 def provider_summary_of(filings: DataFrame) -> DataFrame:
     """Per provider over consumer filings: rows, distinct blocks, tracts and
     technologies, top, median and mean speeds, and the most frequent name."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -145,9 +145,9 @@ def shapes_meet(a, b) -> bool:
 def _meet(a, b):
     """Column: do the two shape columns share a point."""
 
-    @F.pandas_udf("boolean")
-    def meet(x: pd.Series, y: pd.Series) -> pd.Series:
-        return pd.Series([bool(shapes_meet(p, q)) for p, q in zip(x, y)], dtype="bool")
+    @F.arrow_udf("boolean")
+    def meet(x: pa.Array, y: pa.Array) -> pa.Array:
+        return pa.array([shapes_meet(p, q) for p, q in zip(x.to_pylist(), y.to_pylist())], pa.bool_())
 
     return meet(F.col(a), F.col(b))
 

@@ -13,12 +13,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netreach.functions.columns import local_wall_clock, utc_date
 from netreach.functions.geo import tm_forward, tm_inverse
 from netreach.operators.spatial import points_in_polygons
+from netreach.sources.readers import wardrive_rows
 from netreach.sources.sinks import write_table
 from netreach.sources.tables import read_table
 from netreach.session import cut_lineage
@@ -31,15 +32,28 @@ def _after_epoch(ts: str = "first_seen"):
     return F.unix_micros(F.col(ts)) > 0
 
 
-def clean_wardrive_of(sightings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Wi-Fi sightings with a real time and fix; lower-case BSSID and local wall-clock time."""
-    keep = ((F.col("type") == "WIFI") & _after_epoch() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+def real_sightings(sightings: DataFrame) -> DataFrame:
+    """Sightings of any type with a real time, fix and address."""
+    keep = (_after_epoch() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
             & ~((F.col("lat") == 0) & (F.col("lon") == 0)) & (F.lower(F.trim("mac")) != ZERO_MAC))
-    return sightings.where(F.coalesce(keep, F.lit(False))).select(
+    return sightings.where(F.coalesce(keep, F.lit(False)))
+
+
+def clean_wardrive_of(sightings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Wi-Fi sightings with a real time and fix; lower-case BSSID and local wall-clock time.
+
+    Takes the survey table, or what ``read_wardrive_export`` reads from raw exports.
+    """
+    named = sightings.withColumnsRenamed({"ch": "channel", "acc": "accuracy_m"})
+    return real_sightings(named.where(F.col("type") == "WIFI")).select(
         F.lower("mac").alias("bssid"), "ssid", "first_seen", local_wall_clock("first_seen", zone).alias("local_time"),
         "channel", "rssi", "lat", "lon", "accuracy_m")
 
 
+def read_wardrive_export(spark: SparkSession, root: str) -> DataFrame:
+    return wardrive_rows(read_table(spark, root, "wardrive_files"))
+
+
 def clean_wardrive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     rows = clean_wardrive_of(read_table(spark, root, "ap_sightings"))
     if out is None:
@@ -86,6 +100,28 @@ def scan_counts(spark: SparkSession, root: str) -> DataFrame:
     return scan_counts_of(clean_wardrive(spark, root))
 
 
+def route_counts_of(sightings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Devices of each type seen at each point of the route, with the most accurate fix.
+
+    Sightings are first reduced to one row per time and address, so that devices are
+    counted by plain sums.
+    """
+    def seen(*types: str) -> Column:
+        return F.max(F.col("type").isin(*types).cast("int"))
+
+    fix = F.struct(F.col("accuracy_m").isNull().alias("unknown"), "accuracy_m", "lat", "lon")
+    devices = real_sightings(sightings).groupBy("first_seen", F.lower("mac").alias("_mac")).agg(
+        seen("WIFI").alias("wifi"), seen("LTE", "GSM").alias("cell"), seen("BT", "BLE").alias("bt"), F.min(fix).alias("fix"))
+    points = devices.groupBy("first_seen").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(f"n_{c}") for c in ("wifi", "cell", "bt")], F.min("fix").alias("fix"))
+    return points.select("first_seen", local_wall_clock("first_seen", zone).alias("time"), "n_wifi", "n_cell", "n_bt",
+                         "fix.lat", "fix.lon", F.col("fix.accuracy_m").alias("acc"))
+
+
+def route_counts(spark: SparkSession, root: str) -> DataFrame:
+    return route_counts_of(read_table(spark, root, "ap_sightings"))
+
+
 def align_sighting_series_of(sightings: DataFrame, start: str = "2023-01-01", end: str = "2023-12-31") -> DataFrame:
     """Daily distinct Wi-Fi and Bluetooth MACs, fully outer-aligned on date, strictly inside (start, end)."""
     rows = sightings.where(_after_epoch()).select(utc_date("first_seen").alias("date"),

@@ -71,6 +71,13 @@ SCHEMAS: dict[str, str] = {
         "meeting_id string, instance int, rig string, "
         f"user_qos array<struct<date_time:string,video_input:{_SIDE},video_output:{_SIDE}>>"
     ),
+    "feature_files": "file_name string, content string",
+    "wardrive_files": "file_name string, content string",
+    "streets": f"street_id bigint, highway string, geom array<{_XY}>",
+    "speed_tiles": (
+        "tile_id bigint, quarter string, network string, avg_d_kbps bigint, avg_u_kbps bigint, "
+        f"avg_lat_ms bigint, tests bigint, devices bigint, geom array<array<array<{_XY}>>>"
+    ),
 }
 
 

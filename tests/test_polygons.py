@@ -1,9 +1,10 @@
 """Overlaps of shapes, and joins of shapes and points."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from netreach.operators.polygons import edges, joined, measures, nearby_pairs, overlap, rectangle, trapezoids
+from netreach.operators.polygons import ARROW_SHAPE, edges_of, joined, measures, nearby_pairs, overlap, rectangle, trapezoids
 from netreach.operators.spatial import points_in_polygons
 
 SHAPE = "array<array<array<struct<x:double,y:double>>>>"
@@ -17,6 +18,10 @@ def square(x0, y0, x1, y1):
     return ring((x0, y0), (x1, y0), (x1, y1), (x0, y1), (x0, y0))
 
 
+def edges(shape):
+    return edges_of(pa.array([None, shape], ARROW_SHAPE))[1]
+
+
 def test_overlap_of_concave_shapes():
     whole = [[square(0, 0, 4, 4)]]
     bent = [[ring((2, 2), (6, 2), (6, 3), (3, 3), (3, 6), (2, 6))]]
