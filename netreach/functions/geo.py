@@ -171,11 +171,25 @@ def _ring_moment(ring: Column, axis: str) -> Column:
     return _ring_sum(ring, lambda xi, yi, xj, yj: (yi + yj) * (xi * yj - xj * yi)) / 6.0
 
 
+def _near_first(ring: Column) -> Column:
+    """A ring's first vertex, and its vertices as seen from there.
+
+    Measured so, small shapes far from (0, 0) keep their digits.
+    """
+    first = F.get(ring, F.lit(0))
+    return F.struct(first.alias("first"), F.transform(
+        ring, lambda v: F.struct((v.x - first.x).alias("x"), (v.y - first.y).alias("y"))).alias("near"))
+
+
 def _ring_stats(ring: Column) -> Column:
-    a = ring_signed_area(ring)
+    """Area and moments of what ``_near_first`` gave."""
+    a = ring_signed_area(ring.near)
     s = F.signum(a)
-    return F.struct((s * a).alias("a"), (s * _ring_moment(ring, "x")).alias("mx"),
-                    (s * _ring_moment(ring, "y")).alias("my"))
+
+    def moment(axis: str) -> Column:
+        return F.coalesce(s * (_ring_moment(ring.near, axis) + ring.first[axis] * a), F.lit(0.0))
+
+    return F.struct((s * a).alias("a"), moment("x").alias("mx"), moment("y").alias("my"))
 
 
 def shape_measures(geom: str | Column) -> Column:
@@ -185,7 +199,7 @@ def shape_measures(geom: str | Column) -> Column:
     xs = F.transform(verts, lambda v: v.x)
     ys = F.transform(verts, lambda v: v.y)
     rings = F.flatten(F.transform(g, lambda part: F.transform(
-        part, lambda ring, k: F.struct(F.when(k == 0, 1.0).otherwise(-1.0).alias("sign"),
+        F.transform(part, _near_first), lambda ring, k: F.struct(F.when(k == 0, 1.0).otherwise(-1.0).alias("sign"),
                                        _ring_stats(ring).alias("st")))))
     zero = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
     tot = F.aggregate(rings, zero, lambda acc, r: F.struct(

@@ -26,6 +26,8 @@ ARROW_SHAPE = pa.list_(pa.list_(pa.list_(pa.struct({"x": pa.float64(), "y": pa.f
 BLOCK = 1_000_000
 # Trapezoids thinner than this (in degrees) come from rounding along shared borders.
 THINNEST = 1e-11
+# By how much a share may come out too high by rounding.
+SHARE_SLACK = 1e-9
 
 
 def ring_array(ring) -> np.ndarray:

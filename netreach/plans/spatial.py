@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netreach.functions.geo import shape_measures
-from netreach.operators.polygons import overlap, rectangle, region as region_shape, ring_array, signed_area
+from netreach.operators.polygons import SHARE_SLACK, overlap, rectangle, region as region_shape, ring_array, signed_area
 from netreach.operators.spatial import default_cell, points_in_polygons, with_bounds
 from netreach.plans.adoption import build_tract_profile
 from netreach.plans.panel import income_classes
@@ -55,7 +55,7 @@ def tracts_in_region_of(tracts: DataFrame, region: Sequence[tuple[float, float]]
                    & (F.col("_b.ymax") >= min(ys)) & (F.col("_b.ymin") <= max(ys)))
     shared = near.where(F.col("_b.area") > 0).select(
         "geoid", (overlap("geom", region_shape(region)).area / F.col("_b.area")).alias("share"))
-    return shared.where(F.col("share") > min_share)
+    return shared.where(F.col("share") > min_share + SHARE_SLACK)
 
 
 def tracts_in_region(spark: SparkSession, root: str, region: Sequence[tuple[float, float]] | None = None) -> DataFrame:

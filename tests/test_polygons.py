@@ -6,6 +6,7 @@ import pytest
 
 from netreach.operators.polygons import ARROW_SHAPE, edges_of, joined, measures, nearby_pairs, overlap, rectangle, trapezoids
 from netreach.operators.spatial import points_in_polygons
+from netreach.plans.spatial import measure_shapes, tracts_in_region_of
 
 SHAPE = "array<array<array<struct<x:double,y:double>>>>"
 
@@ -82,3 +83,11 @@ def test_points_in_a_huge_polygon_among_small_ones(spark):
                                    "id long, x double, y double")
     got = {r.id: r.geoid for r in points_in_polygons(points, polygons, "id", "x", "y", "geoid").collect()}
     assert got == {1: 3, 2: 50, 3: 50}
+
+
+def test_exactly_half_of_a_small_far_tract_is_not_more_than_half(spark):
+    tract = spark.createDataFrame([(1, [[square(-120.925, 29.0025, -120.915, 29.0125)]])], f"geoid long, geom {SHAPE}")
+    assert tracts_in_region_of(tract, [(-121, 28), (-120.92, 28), (-120.92, 30), (-121, 30)]).count() == 0
+    assert tracts_in_region_of(tract, [(-121, 28), (-120.9199, 28), (-120.9199, 30), (-121, 30)]).first().share == pytest.approx(0.51)
+    got = measure_shapes(tract).first()
+    assert (got.area, got.cx, got.cy) == pytest.approx((1e-4, -120.92, 29.0075), rel=1e-11)
