@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netreach.functions import ip as ipf
@@ -265,46 +265,44 @@ def geolocation_error(spark: SparkSession, root: str) -> DataFrame:
     return geolocation_error_of(attributed(spark, root))
 
 
-def cdf_edges() -> list[float]:
-    """Upper bin edges in km: steps of 0.01 to 1, 0.1 to 10, 1 to 100 and 10 to 1000."""
-    edges = [round(k * 0.01, 2) for k in range(1, 101)]
-    edges += [round(k * 0.1, 1) for k in range(11, 101)]
-    edges += [float(k) for k in range(11, 101)]
-    edges += [float(k * 10) for k in range(11, 101)]
-    return edges
-
-
+# Upper bin edges in km: up to each of these ends, so many edges per 10 km.
+CDF_STEPS = ((10, 1000), (100, 100), (1000, 10), (19990, 1))
 _CDF_SLACK = 1e-9
 
 
-def _edge_index(v):
-    """Index (into ``cdf_edges``) of the smallest edge >= v, up to a relative slack."""
-    s = 1 - _CDF_SLACK
-    fine = F.greatest(F.ceil(v * 100 * s), F.lit(1)) - 1
-    tenth = F.ceil(v * 10 * s) - 11 + 100
-    unit = F.ceil(v * s) - 11 + 190
-    tens = F.ceil(v / 10 * s) - 11 + 280
-    return (F.when(v <= 1 * (1 + _CDF_SLACK), fine).when(v <= 10 * (1 + _CDF_SLACK), F.greatest(tenth, F.lit(100)))
-            .when(v <= 100 * (1 + _CDF_SLACK), F.greatest(unit, F.lit(190)))
-            .otherwise(F.greatest(tens, F.lit(280)))).cast("int")
+def _by_step(value: Column, index: bool) -> Column:
+    """The number (from 0) of the first edge at or above a distance, or with ``index`` the edge of a number."""
+    start, before, out = 0, 0, None
+    for end, per_ten in CDF_STEPS:
+        skipped = start * per_ten // 10
+        count = end * per_ten // 10 - skipped
+        if index:
+            below, result = value < before + count, (value + 1 - before + skipped) * 10 / per_ten
+        else:
+            steps = F.ceil(value * per_ten / 10 * (1 - _CDF_SLACK))
+            below = value <= end * (1 + _CDF_SLACK)
+            result = F.greatest(steps, F.lit(skipped + 1)) - 1 - skipped + before
+        out = F.when(below, result) if out is None else out.when(below, result)
+        start, before = end, before + count
+    return out
 
 
 def error_cdf_of(rows: DataFrame, vendors=VENDORS) -> DataFrame:
-    """Cumulative share of in-range errors (0 to 1000 km) at each bin edge, per brand and vendor."""
-    edges = cdf_edges()
+    """Cumulative share of in-range errors at each bin edge, per brand and vendor."""
     long = rows.select("brand", F.explode(F.array(*[
         F.struct(F.lit(v).alias("vendor"), F.col(c).cast("double").alias("km")) for v, c in vendors])).alias("_e"))
-    long = long.select("brand", "_e.vendor", "_e.km").where(
-        (F.col("km") >= 0) & (F.col("km") <= edges[-1]))
-    counts = long.groupBy("brand", "vendor", _edge_index(F.col("km")).alias("_i")).agg(
+    long = long.select("brand", "_e.vendor", "_e.km").where((F.col("km") >= 0) & (F.col("km") <= CDF_STEPS[-1][0]))
+    counts = long.groupBy("brand", "vendor", _by_step(F.col("km"), index=False).cast("int").alias("_i")).agg(
         F.count(F.lit(1)).alias("_c"))
     groups = counts.select("brand", "vendor").distinct()
-    grid = groups.select("brand", "vendor", F.posexplode(F.array(*[F.lit(e) for e in edges])).alias("_i", "edge_km"))
+    edges = sum((end - start) * per_ten // 10 for (start, _), (end, per_ten) in zip(((0, 0), *CDF_STEPS), CDF_STEPS))
+    grid = groups.select("brand", "vendor", F.explode(F.sequence(F.lit(0), F.lit(edges - 1))).alias("_i"))
     full = _null_safe_join(grid, counts, ["brand", "vendor", "_i"], "left")
     w = Window.partitionBy("brand", "vendor")
     running = F.sum(F.coalesce("_c", F.lit(0))).over(w.orderBy("_i").rowsBetween(Window.unboundedPreceding, 0))
     total = F.sum(F.coalesce("_c", F.lit(0))).over(w)
-    return full.select("brand", "vendor", "edge_km", (running / total).alias("cdf"))
+    return full.select("brand", "vendor", _by_step(F.col("_i"), index=True).cast("double").alias("edge_km"),
+                       (running / total).alias("cdf"))
 
 
 def error_cdf(spark: SparkSession, root: str) -> DataFrame:
@@ -547,12 +545,12 @@ ERROR_CDF_SQL = """
 WITH v AS (
   SELECT brand, 'mm' AS vendor, gps_mm_dist AS d FROM attributed_pings
   UNION ALL SELECT brand, 'ip2loc', gps_ip_dist FROM attributed_pings
-), k AS (SELECT brand, vendor, d FROM v WHERE d >= 0 AND d <= 1000),
+), k AS (SELECT brand, vendor, d FROM v WHERE d >= 0 AND d <= 19990),
 edges AS (
-  SELECT CAST(i * 0.01 AS DOUBLE) AS e FROM range(1, 101) t(i)
-  UNION ALL SELECT CAST(1 + i * 0.1 AS DOUBLE) FROM range(1, 91) t(i)
-  UNION ALL SELECT CAST(10 + i * 1.0 AS DOUBLE) FROM range(1, 91) t(i)
-  UNION ALL SELECT CAST(100 + i * 10.0 AS DOUBLE) FROM range(1, 91) t(i)
+  SELECT i / 100 AS e FROM range(1, 1001) t(i)
+  UNION ALL SELECT i / 10 FROM range(101, 1001) t(i)
+  UNION ALL SELECT i / 1 FROM range(101, 1001) t(i)
+  UNION ALL SELECT i * 10 / 1 FROM range(101, 2000) t(i)
 ), g AS (SELECT brand, vendor, count(*) AS total FROM k GROUP BY brand, vendor)
 SELECT g.brand, g.vendor, edges.e AS edge_km,
        (SELECT count(*) FROM k WHERE k.brand = g.brand AND k.vendor = g.vendor AND k.d <= edges.e * (1 + 1e-9))
