@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from netreach.llm.text import blocks
 
-# Five words each. Whatever every fifth word is exchanged for, the first seed hits.
-SEEDS = ((0, 1, 2, 3, 5), (0, 1, 3, 4, 6), (0, 2, 3, 6, 7), (0, 1, 2, 3, 4))
+# Five words each. Together they hit every passage of eight words or more of which four
+# fifths are left, whichever words were exchanged.
+SEEDS = ((0, 1, 2, 3, 5), (0, 2, 4, 5, 6), (0, 2, 3, 6, 7), (0, 1, 2, 3, 4))
 SIMILARITY = 0.8
 LEAST_WORDS = 8
 BLOCK_BYTES = 32 << 20
@@ -91,7 +92,7 @@ class Index:
 
         Similarity is the share of the passage's words that stand in the text in
         place. Where words were put in or left out, the parts around them are aligned
-        on their own; a part counts if ``SIMILARITY`` of at least five words agree.
+        on their own; a part is five words or more of which ``SIMILARITY`` agree.
         """
         best: dict[tuple[int, int], tuple[np.ndarray, int]] = {}
         longest = int(np.diff(self.starts).max()) if len(self.items) else 0
@@ -134,16 +135,22 @@ class Index:
             a, b = max(-shift, 0), min(len(ids) - shift, len(passage))
             agree = np.zeros(len(passage), bool)
             agree[a:b] = ids[a + shift:b + shift] == passage[a:b]
-            agree, first = _dense(agree), number + max(shift, 0)
+            agree, first = _in_parts(agree), number + max(shift, 0)
+            if not agree.any():
+                continue
             covered, earlier = best.get((i, item), (agree, first))
             best[i, item] = covered | agree, min(earlier, first)
 
 
-def _dense(agree: np.ndarray, least: int = 5) -> np.ndarray:
-    """``agree`` where it lies in a window of ``least`` words most of which agree."""
-    near = np.convolve(agree, np.ones(least, int))
-    enough = near >= SIMILARITY * least
-    return agree & np.array([enough[i:i + least].any() for i in range(len(agree))])
+def _in_parts(agree: np.ndarray, least: int = 5) -> np.ndarray:
+    """``agree`` where it lies in a part of ``least`` words or more, ``SIMILARITY`` of which agree."""
+    # A part has enough words that agree if the balance at its end isn't below that at its start.
+    balance = np.cumsum([0.0, *(agree - SIMILARITY)]).round(6)
+    highest_after = np.maximum.accumulate(balance[::-1])[::-1]
+    ends = np.searchsorted(-highest_after, -balance, "right") - 1
+    starts = np.flatnonzero(ends - np.arange(len(ends)) >= least)
+    opened = np.bincount(starts, minlength=len(ends)) - np.bincount(ends[starts], minlength=len(ends))
+    return agree & (np.cumsum(opened)[:-1] > 0)
 
 
 def indexes(benchmark: DataFrame, id: str = "item_id", text: str = "text",

@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import combinations
 
 import pytest
 
@@ -55,6 +56,28 @@ def test_every_fifth_word_exchanged(passages):
             assert (item in [i for i, _, _ in found]) == (agree >= 0.8)
 
 
+def test_random_exchanges_against_all_alignments():
+    rng = random.Random(8)
+    passages = [(n, [f"w{rng.randrange(300)}" for _ in range(n)]) for n in range(8, 61)]
+    index = decontamination.Index.of([(n, " ".join(words)) for n, words in passages])
+    for n, words in passages * 20:
+        changed = words[:]
+        for at in rng.sample(range(n), rng.choice([n // 5, n // 5, n // 5 + 1])):
+            changed[at] = "exchanged"
+        text = filler(rng.random(), 20).split() + changed + filler(rng.random(), 20).split()
+        agree = max(sum(a == b for a, b in zip(words, text[i:])) for i in range(len(text)))
+        found = {item: similarity for item, _, similarity in index.overlaps([" ".join(text)])[0]}
+        assert (n in found) == (agree >= 0.8 * n)
+        assert found.get(n, 1) >= agree / n
+
+
+def test_any_two_of_ten_words_exchanged():
+    words = "one two three four five six seven eight nine ten".split()
+    index = decontamination.Index.of([(0, " ".join(words))])
+    for gone in combinations(words, 2):
+        assert index.overlaps([" ".join("x" if w in gone else w for w in words)]) == [[(0, 0, 0.8)]]
+
+
 def test_passage_across_blocks(passages, monkeypatch):
     monkeypatch.setattr(decontamination, "blocks", lambda t: re.findall(r"(?:\S+\s*){1,9}", t or ""))
     index = decontamination.Index.of(passages)
