@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
 from tokenizers import Tokenizer
 
 from netreach.llm import sentencepieces, token_counts, token_files
@@ -21,6 +22,18 @@ def pieces(tokenizer_dir):
     return sentencepieces.Pieces(os.path.join(tokenizer_dir, "piece_bpe_32k.model"))
 
 
+@pytest.fixture(scope="module", params=["unigram", "bpe"])
+def small_model(request, texts, tmp_path_factory):
+    """A small model trained on the texts, with pieces that are always taken whole."""
+    prefix = str(tmp_path_factory.mktemp("model") / request.param)
+    SentencePieceTrainer.train(
+        sentence_iterator=iter(line for text in texts if text for line in text.splitlines()[:50]), model_prefix=prefix,
+        model_type=request.param, vocab_size=1200, byte_fallback=True, normalization_rule_name="identity",
+        remove_extra_whitespaces=False, user_defined_symbols=["aab", "aa", "the"] if request.param == "bpe" else [],
+        minloglevel=2)
+    return f"{prefix}.model"
+
+
 @pytest.fixture(scope="module")
 def more_texts(texts):
     rng = random.Random(3)
@@ -112,7 +125,24 @@ def test_ids_decode_to_the_exact_text(pieces, more_texts):
         assert pieces.decode(pieces.encode(text)) == (text or "")
         # Words one by one give the same ids as the whole text at once.
         if text and "▁" not in text and len(text) < 3000:
-            assert pieces.encode(text).tolist() == pieces.search("▁" + text.replace(" ", "▁"))
+            assert pieces.encode(text).tolist() == pieces.merge("▁" + text.replace(" ", "▁"))
+
+
+def assert_ids_are_the_librarys(model, texts):
+    library, pieces = SentencePieceProcessor(model_file=model), sentencepieces.Pieces(model)
+    for text in texts:
+        # A character that looks like the mark for spaces is kept apart from them here.
+        if "▁" not in (text or ""):
+            assert pieces.encode(text).tolist() == library.encode(text or ""), text
+            assert pieces.decode(pieces.encode(text)) == (text or "")
+
+
+def test_piece_ids_are_the_librarys(tokenizer_dir, more_texts):
+    assert_ids_are_the_librarys(os.path.join(tokenizer_dir, "piece_bpe_32k.model"), more_texts)
+
+
+def test_piece_ids_of_small_models_are_the_librarys(small_model, more_texts):
+    assert_ids_are_the_librarys(small_model, more_texts)
 
 
 def test_columns(docs_of, tokenizer_dir, words_file):
@@ -121,4 +151,5 @@ def test_columns(docs_of, tokenizer_dir, words_file):
     coded = docs.select("text", sentencepieces.encode(F.col("text"), model).alias("ids"))
     assert [(r.text or "") == r.back for r in coded.select("text", sentencepieces.decode(F.col("ids"), model).alias("back"))
             .collect()] == [True] * 3
+    assert docs.select(sentencepieces.decode(F.lit(None).cast("array<int>"), model).alias("back")).first().back is None
     assert [r.n for r in docs.select(token_counts.token_count(F.col("text"), words_file).alias("n")).collect()] == [2, 0, 0]
