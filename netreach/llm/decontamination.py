@@ -26,13 +26,18 @@ from netreach.llm.text import blocks
 # fifths are left, whichever words were exchanged.
 SEEDS = ((0, 1, 2, 3, 5), (0, 2, 4, 5, 6), (0, 2, 3, 6, 7), (0, 1, 2, 3, 4))
 SIMILARITY = 0.8
+# Passages of fewer words must stand in a text whole and unchanged.
 LEAST_WORDS = 8
+WHOLE = tuple(tuple(range(n)) for n in range(1, LEAST_WORDS))
 BLOCK_BYTES = 32 << 20
 BATCH_WORDS = 200_000
 
-WORD = re.compile(r"\w+")
+# Chinese, Japanese and Thai put no spaces between words; each character counts as one.
+_UNSPACED = ("\u0e00-\u0e7f\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff"
+             "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff")
+WORD = re.compile(rf"[^\W{_UNSPACED}]+|\w")
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
-                         0xD6E8FEB86659FD93], np.uint64)
+                         0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
 
 
 def _hashes(ids: np.ndarray, at: np.ndarray, seed: tuple[int, ...]) -> np.ndarray:
@@ -57,14 +62,15 @@ class Index:
 
     @classmethod
     def of(cls, passages: list[tuple[int, str]]) -> Index:
-        """Passages of fewer than ``LEAST_WORDS`` words would match by chance and are left out."""
         vocabulary: dict[str, int] = {}
-        kept = [(item, found) for item, text in passages if len(found := WORD.findall(text.lower())) >= LEAST_WORDS]
+        kept = [(item, found) for item, text in passages if (found := WORD.findall(text.lower()))]
         words = np.array([vocabulary.setdefault(w, len(vocabulary)) for _, found in kept for w in found], np.int64)
         starts = np.cumsum([0, *[len(found) for _, found in kept]])
         hashes, places = [], []
-        for seed in SEEDS:
-            at = np.concatenate([np.arange(a, b - seed[-1]) for a, b in zip(starts, starts[1:])] or [np.empty(0, int)])
+        for i, seed in enumerate(SEEDS + WHOLE):
+            at = np.concatenate([np.empty(0, int), *[
+                np.arange(a, b - seed[-1]) for a, b in zip(starts, starts[1:])
+                if (b - a >= LEAST_WORDS if i < len(SEEDS) else b - a == len(seed))]])
             of_all = _hashes(words, at, seed)
             order = np.argsort(of_all, kind="stable")
             hashes.append(of_all[order])
@@ -74,7 +80,9 @@ class Index:
     def hits(self, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(positions, places in the benchmark's words) of each seed's hits; unknown words are below 0."""
         known = np.concatenate([[0], np.cumsum(ids >= 0)])
-        for seed, hashes, places in zip(SEEDS, self.hashes, self.places):
+        for seed, hashes, places in zip(SEEDS + WHOLE, self.hashes, self.places):
+            if not len(hashes):
+                continue
             # Every position of the seed must hold a word of the benchmark.
             at = np.flatnonzero(known[seed[-1] + 1:] - known[:max(len(ids) - seed[-1], 0)] >= len(seed))
             for offset in seed:
@@ -135,9 +143,13 @@ class Index:
             a, b = max(-shift, 0), min(len(ids) - shift, len(passage))
             agree = np.zeros(len(passage), bool)
             agree[a:b] = ids[a + shift:b + shift] == passage[a:b]
-            agree, first = _in_parts(agree), number + max(shift, 0)
+            if len(passage) >= LEAST_WORDS:
+                agree = _in_parts(agree)
+            elif not agree.all():
+                continue
             if not agree.any():
                 continue
+            first = number + max(shift, 0)
             covered, earlier = best.get((i, item), (agree, first))
             best[i, item] = covered | agree, min(earlier, first)
 
@@ -174,7 +186,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text
     """The benchmark passages in each document: doc_id, item_id, first_word and similarity.
 
     Case and punctuation are ignored; first_word counts words from 0. Every pair of
-    a row and a passage at least ``SIMILARITY`` of which it holds gives a row.
+    a row and a passage at least ``SIMILARITY`` of which it holds gives a row; of
+    fewer than ``LEAST_WORDS`` words it must hold all, one after another.
     Null and empty texts, and empty tables, give none. Repeated rows give their
     pairs again.
     """

@@ -78,6 +78,17 @@ def test_any_two_of_ten_words_exchanged():
         assert index.overlaps([" ".join("x" if w in gone else w for w in words)]) == [[(0, 0, 0.8)]]
 
 
+def test_short_passages_and_scripts_without_spaces():
+    question = "日本の首都はどこにありますか"
+    index = decontamination.Index.of([(1, "Who wrote Hamlet?"), (2, "What is the capital of France?"), (3, question),
+                                      (4, "北京在哪里"), (5, "..."), (6, "Name five rivers, please.")])
+    texts = ["He asked: who wrote Hamlet? Nobody knew.", "what is the capital of Spain", "Who wrote it? Hamlet",
+             f"問：{question}。", f"問{question.replace('首', '古')}", "我问北京在哪里呢", "北京在这里",
+             "What is the capital of France? Name five rivers, please", "name five", "..."]
+    found = [[(item, first) for item, first, _ in many] for many in index.overlaps(texts)]
+    assert found == [[(1, 2)], [], [], [(3, 1)], [(3, 1)], [(4, 2)], [], [(2, 0), (6, 6)], [], []]
+
+
 def test_passage_across_blocks(passages, monkeypatch):
     monkeypatch.setattr(decontamination, "blocks", lambda t: re.findall(r"(?:\S+\s*){1,9}", t or ""))
     index = decontamination.Index.of(passages)
