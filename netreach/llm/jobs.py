@@ -14,8 +14,8 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netreach.llm import (conversations, decontamination, quality, secrets, sentencepieces, simhash, token_counts,
-                          token_files, warc, winnowing)
+from netreach.llm import (conversations, decontamination, lexical, main_text, negatives, quality, secrets, sentencepieces,
+                          simhash, token_counts, token_files, warc, winnowing)
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -130,3 +130,30 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     model = quality.fit(docs, _table(spark, folder, "labels"))
     return quality.judge(docs, model).drop("key").withColumnRenamed("id", "doc_id")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, without menus, adverts and the like."""
+    return (_table(spark, folder, "pages").select("page_id", "url", main_text.extract(F.col("html")).alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match the terms of each benchmark item."""
+    found = lexical.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("doc").alias("doc_id"), "score")
+
+
+def embedding_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for the positives of every hundredth embedding.
+
+    Components count in 256ths. Every seventh label is moved on by one, which gives
+    the search wrongly labelled rows to cope with.
+    """
+    x_of = lambda x: x.cast("double")
+    whole = F.transform("embedding", lambda x: F.when(F.abs(x_of(x)) < float("inf"), F.floor(256 * x_of(x))))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _table(spark, folder, "embeddings").select("vec_id", whole.alias("vector"), label.alias("label"))
+    found = negatives.hard_negatives(rows, F.col("vec_id") % 100 == 0, id="vec_id")
+    return found.select(F.col("anchor").alias("anchor_id"), F.col("positive").alias("positive_id"), "rank",
+                        F.col("negative").alias("negative_id"), "positive_score", "negative_score")
