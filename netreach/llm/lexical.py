@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from netreach.llm.text import blocks
 from netreach.session import save_table
 
-BLOCK_DOCS = 4096
+BLOCK_DOCS = 2048
 PART_ITEMS = 256
 # Up to this many terms, the items are sent to every task; more are spread over the blocks by a join.
 MOST_BROADCAST_TERMS = 1_000_000
