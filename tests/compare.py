@@ -8,7 +8,7 @@ import math
 import numpy as np
 
 TABLES = ["tracts", "filings", "units", "httpget", "datausage", "device_pings", "netblocks",
-          "ap_sightings", "cps_people", "ipums_people", "shaping_log", "meeting_qos"]
+          "ap_sightings", "cps_people", "ipums_people", "shaping_log", "meeting_qos", "streets"]
 
 
 def duck_connection(folder: str):
