@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netreach.functions.columns import ratio, round_half_even, safe_log
@@ -12,6 +12,7 @@ from netreach.plans import availability as av
 from netreach.sources.features import write_features
 from netreach.sources.sinks import write_table
 from netreach.sources.tables import read_table
+from netreach.session import save_table
 
 
 def _nonneg(c):
@@ -101,6 +102,17 @@ def place_rollup(spark: SparkSession, root: str) -> DataFrame:
 CORRELATION_COLUMNS = ("f_broadband", "log_mhi", "f_ba", "f_black", "f_hispanic", "nisp", "max_dn", "dn100")
 
 
+def pearson(a: Column, b: Column) -> Column:
+    """Correlation of two columns over the rows where both are present; NULL for under two rows or a constant column."""
+    den = F.sqrt(F.regr_sxx(b, a) * F.regr_syy(b, a))
+    return _bounded(F.when((F.regr_count(b, a) >= 2) & (den > 0), F.regr_sxy(b, a) / den))
+
+
+def _bounded(r: Column) -> Column:
+    """``r`` without the rounding errors beyond 1 and -1; NULL stays, which ``least`` and ``greatest`` would pass over."""
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r and pair count for every ordered column pair, in one aggregation.
 
@@ -123,7 +135,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         if i == j:
             r = F.when(r.isNotNull(), F.lit(1.0))
         else:
-            r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+            r = _bounded(r)
         entries.append(F.struct(F.lit(cols[i]).alias("a"), F.lit(cols[j]).alias("b"), n.alias("n"), r.alias("r")))
         if i != j:
             entries.append(F.struct(F.lit(cols[j]).alias("a"), F.lit(cols[i]).alias("b"), n.alias("n"),
@@ -208,13 +220,21 @@ MODEL_SETS: Mapping[str, tuple[str, ...]] = {
 def compare_adoption_models(spark: SparkSession, root: str,
                             sets: Mapping[str, Sequence[str]] = MODEL_SETS) -> DataFrame:
     """Fit each feature set and rank the sets by corr(fitted rate, observed rate)."""
-    base = model_input(spark, root).cache()
+    return compare_models(model_input(spark, root), "f_broadband", sets)
+
+
+def compare_models(df: DataFrame, y: str, sets: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Each feature set's rows used, correlation of its fitted with the observed rate, and rank by it.
+
+    The rows are saved once, as every fit reads them several times.
+    """
+    base = save_table(df.select(y, *{f: None for feats in sets.values() for f in feats}), "model-input")
     parts = []
     for name, feats in sets.items():
-        model, data = fractional_logit(base, "f_broadband", feats)
+        model, data = fractional_logit(base, y, feats)
         fitted = model.transform(data)
         parts.append(fitted.agg(F.lit(name).alias("model"), F.count(F.lit(1)).alias("n"),
-                                F.corr("prediction", "_y").alias("r")))
+                                pearson(F.col("prediction"), F.col("_y")).alias("r")))
     allp = parts[0]
     for p in parts[1:]:
         allp = allp.unionByName(p)

@@ -25,7 +25,7 @@ from netreach.operators.hull import hull_areas
 from netreach.operators.ranking import percentiles, positions_in_groups
 from netreach.sources.sinks import write_table
 from netreach.sources.tables import read_table
-from netreach.session import save_table
+from netreach.session import join_groups, save_table
 
 PING_COLUMNS = ["identifier", "local_date_time", "classification", "ip", "version", "subnet", "lat", "lon",
                 "x", "y", "geoid", "night", "bump_count", "gps_mm_dist", "gps_ip_dist", "mm_ip_dist"]
@@ -211,9 +211,9 @@ def active_subnet_rows_of(rows: DataFrame, brand: str = "Summit", min_devices: i
     kept = rows.where((F.col("brand") == brand) & ~F.col("classification").eqNullSafe("TRAVEL"))
     busy = kept.groupBy("subnet").agg(F.count_distinct("identifier").alias("_d")).where(
         F.col("_d") >= min_devices).select("subnet")
-    kept = kept.join(busy, "subnet", "left_semi")
+    kept = join_groups(kept, busy, ["subnet"], "left_semi")
     means = kept.groupBy("subnet", "identifier").agg(F.avg("lat").alias("mean_lat"), F.avg("lon").alias("mean_lon"))
-    return kept.join(means, ["subnet", "identifier"], "inner").select(
+    return join_groups(kept, means, ["subnet", "identifier"]).select(
         "identifier", "subnet", "lat", "lon", "mean_lat", "mean_lon")
 
 
@@ -362,11 +362,16 @@ def address_shares(spark: SparkSession, root: str) -> DataFrame:
 BRAND_ORDER = ("Summit", "Lakeshore", "Metrowave", "Ridgeway")
 
 
-def nearest_day(local_text) -> F.Column:
+def wall_clock(local_text: Column) -> Column:
+    """A 'YYYY-MM-DD HH:MM:SS' text as a time without a zone; NULL if it is no such time."""
+    is_time = local_text.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$")
+    return F.when(is_time, local_text).try_cast("timestamp_ntz")
+
+
+def nearest_day(local_text: Column) -> Column:
     """Date nearest to a 'YYYY-MM-DD HH:MM:SS' wall-clock time; exact noon rounds
     half-even on the day number since 1970-01-01. NULL if the text is no such time."""
-    is_time = local_text.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$")
-    ts = F.when(is_time, local_text).try_cast("timestamp_ntz")
+    ts = wall_clock(local_text)
     days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date"))
     frac = (F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)) / 86400.0
     return F.date_from_unix_date(F.rint(days + frac).cast("int"))
@@ -396,7 +401,7 @@ def daily_brand_share(spark: SparkSession, root: str) -> DataFrame:
 def _with_centre(points: DataFrame, group: str, x: str, y: str) -> DataFrame:
     centre = points.groupBy(group).agg(F.avg(x).alias("_cx"), F.avg(y).alias("_cy"),
                                        F.count(F.lit(1)).alias("_n"))
-    return points.join(centre, group, "inner").withColumn(
+    return join_groups(points, centre, [group]).withColumn(
         "dist_m", F.hypot(F.col(x) - F.col("_cx"), F.col(y) - F.col("_cy")))
 
 
@@ -442,7 +447,7 @@ def busy_subnet_points(spark: SparkSession, root: str) -> DataFrame:
     """Pings of busy subnets, saved: the scale is measured over them once per fraction."""
     pings = saved_pings(spark, root)
     busy = subnet_activity_of(pings).select("subnet")
-    return save_table(pings.join(busy, "subnet", "left_semi"), "busy-points")
+    return save_table(join_groups(pings, busy, ["subnet"], "left_semi"), "busy-points")
 
 
 def subnet_scale(spark: SparkSession, root: str) -> DataFrame:
@@ -453,7 +458,7 @@ def localized_subnets_of(pings: DataFrame, busy: DataFrame, core: float = 0.75,
                          share_of_region: float = 0.25) -> DataFrame:
     """Subnets whose core hull (distinct points nearest their mean) covers less
     than ``share_of_region`` of the hull of all points."""
-    rows = pings.join(busy.select("subnet"), "subnet", "left_semi")
+    rows = join_groups(pings, busy.select("subnet"), ["subnet"], "left_semi")
     distinct_pts = rows.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select("subnet", "x", "y").distinct()
     cen = _with_centre(distinct_pts, "subnet", "x", "y")
     ranked = positions_in_groups(cen, ["subnet"], ["dist_m", "x", "y"], pos_col="_pos")
@@ -493,7 +498,9 @@ RESPONSE_SCHEMA = ("network struct<cidr:string, organization:struct<name:string>
 def response_blocks(responses: DataFrame, body: str = "body") -> DataFrame:
     """Blocks named in saved registry responses: organisation (else customer) per CIDR.
 
-    A response lists one CIDR as text or several as a JSON array of text.
+    A response lists one CIDR as text or several as a JSON array of text. Of several
+    responses for a CIDR the latest counts, undated ones last, then the one with the
+    smallest name.
     """
     doc = responses.select(F.from_json(F.col(body), RESPONSE_SCHEMA).alias("r"))
     cidr_text = F.trim(F.col("r.network.cidr"))
@@ -501,7 +508,9 @@ def response_blocks(responses: DataFrame, body: str = "body") -> DataFrame:
     org = F.coalesce(F.col("r.network.organization.name"), F.col("r.network.customer.name"))
     rows = doc.select(F.explode(cidrs).alias("cidr"), org.alias("organization"),
                       F.try_to_timestamp(F.col("r.fetched_at")).alias("fetched_at"))
-    return rows.where(F.col("cidr").isNotNull() & F.col("organization").isNotNull()).dropDuplicates(["cidr"])
+    latest = F.struct(F.coalesce(-F.unix_micros("fetched_at"), F.lit(2 ** 63 - 1)), "organization")
+    return rows.where(F.col("cidr").isNotNull() & F.col("organization").isNotNull()).groupBy("cidr").agg(
+        F.min_by(F.struct("organization", "fetched_at"), latest).alias("_r")).select("cidr", "_r.*")
 
 
 def refresh_registry_of(blocks: DataFrame, responses: DataFrame, subnets: DataFrame) -> DataFrame:

@@ -12,10 +12,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netreach.operators.ranking import percentiles
+from netreach.plans.ipgeo import attributed, wall_clock
+from netreach.session import save_table
 from netreach.sources.tables import read_table
 
 # Landmark positions in projected metres, in order.
@@ -62,6 +65,71 @@ def fit_linear_map(df: DataFrame, k: int, targets: Sequence[str] = TARGETS) -> t
     return model, n, cov
 
 
+# A covariance whose least eigenvalue is below this share of the greatest can't be told from a singular one.
+LEAST_EIGENVALUE = 1e-13
+
+
+def _solve(k: int, n_targets: int):
+    """Weights for each target from a group's covariances, one matrix for each row; null if it is singular."""
+    @F.pandas_udf("array<array<double>>")
+    def of(covariances: pd.Series) -> pd.Series:
+        def weights(flat: np.ndarray) -> list[np.ndarray] | None:
+            cov, cross = np.split(np.array(flat, float), [k * k])
+            cov, cross = cov.reshape(k, k), cross.reshape(n_targets, k)
+            if not np.isfinite(cov).all() or not np.isfinite(cross).all():
+                return None
+            values = np.linalg.eigvalsh(cov)
+            return list(np.linalg.solve(cov, cross.T).T) if values[0] > LEAST_EIGENVALUE * values[-1] else None
+        return pd.Series([weights(flat) for flat in covariances], dtype=object)
+    return of
+
+
+def fit_by_group(df: DataFrame, by: Sequence[str], k: int, targets: Sequence[str] = TARGETS) -> DataFrame:
+    """(*by, target, weights, offset, n): a linear map of its own for each group, from one pass over the rows.
+
+    Each group's means and covariances are sums that partial aggregates merge, so a
+    group may hold any share of the rows, and only a small matrix is left of it to
+    solve. A group whose distances don't determine the weights has null ones.
+    """
+    d = [F.col("d")[i] for i in range(k)]
+    t = [F.col(name).cast("double") for name in targets]
+    pair = lambda i, j: f"c{min(i, j)}_{max(i, j)}"
+    sums = df.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"), F.array(*map(F.avg, d)).alias("mean_d"), F.array(*map(F.avg, t)).alias("mean_t"),
+        *[F.covar_pop(d[i], d[j]).alias(pair(i, j)) for i in range(k) for j in range(i, k)],
+        *[F.covar_pop(d[i], t[j]).alias(f"t{j}_{i}") for j in range(len(t)) for i in range(k)])
+    flat = F.array(*[pair(i, j) for i in range(k) for j in range(k)], *[f"t{j}_{i}" for j in range(len(t)) for i in range(k)])
+    fits = sums.select(*by, "n", "mean_d", "mean_t", _solve(k, len(t))(flat).alias("w"))
+    rows = fits.select("*", F.explode(F.array(*[F.struct(F.lit(name).alias("target"), F.col("w")[i].alias("weights"),
+                                                         F.col("mean_t")[i].alias("mean")) for i, name in enumerate(targets)]))
+                       .alias("m"))
+    return rows.select(*by, "m.target", "m.weights", (F.col("m.mean") - _dot("mean_d", "m.weights")).alias("offset"), "n")
+
+
+def _dot(a: str, b: str) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+
+def localizer_by_brand(spark: SparkSession, root: str) -> DataFrame:
+    """A map from landmark distances to position for each brand, fitted on odd days and tested on even ones.
+
+    p99_abs is the interpolated 99th percentile of the absolute error in metres on the
+    days that the fit hasn't seen.
+    """
+    rows = with_distances(attributed(spark, root, extra=["x", "y"])).withColumn(
+        "day", F.dayofmonth(wall_clock(F.col("local_date_time")))).where(F.col("day").isNotNull())
+    odd = F.col("day") % 2 == 1
+    counts = rows.groupBy("brand").agg(F.count_if(odd).alias("n"), F.count_if(~odd).alias("n_test"))
+    fits = save_table(fit_by_group(rows.where(odd), ["brand"], len(LANDMARKS)), "brand-fits").drop("n")
+    truth = F.element_at(F.create_map(*[c for t in TARGETS for c in (F.lit(t), F.col(t).cast("double"))]), F.col("target"))
+    tested = rows.where(~odd).join(fits.where(F.col("weights").isNotNull()), "brand").select(
+        "brand", "target", F.abs(F.col("offset") + _dot("d", "weights") - truth).alias("error"))
+    p99 = percentiles(tested, ["brand", "target"], "error", [0.99], ["p99_abs"], count_col=None)
+    each = counts.select("*", F.explode(F.array(*map(F.lit, TARGETS))).alias("target"))
+    return each.join(fits, ["brand", "target"], "left").join(p99, ["brand", "target"], "left").select(
+        "brand", "target", "weights", "offset", "n", "n_test", "p99_abs")
+
+
 def localizer_input(spark: SparkSession, root: str) -> DataFrame:
     return with_distances(read_table(spark, root, "device_pings", ["identifier", "local_date_time", "x", "y"]))
 

@@ -21,6 +21,7 @@ from netreach.plans.adoption import build_tract_profile
 from netreach.plans.availability import checks_table
 from netreach.sources.sinks import write_table
 from netreach.sources.tables import read_table
+from netreach.session import scratch_path
 
 EXCLUDED_DATES = ("2023-02-07",)
 BITS_PER_MEGABIT_BYTES = 125000  # bytes/s in one Mbit/s
@@ -139,6 +140,49 @@ def usage_by_income_class(spark: SparkSession, root: str) -> DataFrame:
         "date", "mhi_class", "measure", *QUANTILE_NAMES, "n_units")
 
 
+# Size of a day's sketch. The rank of a percentile read from any number of merged
+# sketches is off by about 0.3 percent at this size, with 99 percent confidence.
+SKETCH_SIZE = 1000
+
+
+def write_speed_summaries(speeds: DataFrame, out: str) -> None:
+    """Write a small summary of each day's and income class's speeds: their number and a quantile sketch.
+
+    ``speeds`` (date, mhi_class, speed) may hold any set of whole days. Their summaries
+    replace those of the same days in ``out`` and leave all others as they are, so a
+    new day is added without reading earlier ones.
+    """
+    days = speeds.where(F.col("speed").isNotNull()).groupBy("date", "mhi_class").agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double(F.col("speed").cast("double"), SKETCH_SIZE).alias("sketch"))
+    (days.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date")
+     .parquet(out))
+
+
+def read_speed_summaries(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("mhi_class string, n long, sketch binary, date date").parquet(path)
+
+
+def period_percentiles(summaries: DataFrame, probs: Sequence[float] = QUANTILES,
+                       names: Sequence[str] = QUANTILE_NAMES) -> DataFrame:
+    """Approximate percentiles per month ('2023-04'), year ('2023') and income class, from daily summaries alone."""
+    periods = F.array(F.date_format("date", "yyyy-MM"), F.date_format("date", "yyyy"))
+    merged = summaries.select(F.explode(periods).alias("period"), "mhi_class", "n", "sketch").groupBy(
+        "period", "mhi_class").agg(F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+    return merged.select("period", "mhi_class", "n", *[
+        F.kll_sketch_get_quantile_double("sketch", F.lit(float(p))).alias(name) for p, name in zip(probs, names)])
+
+
+def period_speed_percentiles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Speed percentiles of all units and days of each month and year, per tract income class.
+
+    The daily summaries are written to ``out``, or to the shared folder, and answer every
+    period. They can be kept and extended with ``write_speed_summaries``.
+    """
+    out = out or scratch_path(spark, "speed-summaries")
+    write_speed_summaries(daily_speed(spark, root).join(unit_classes(spark, root), "unit_id"), out)
+    return period_percentiles(read_speed_summaries(spark, out))
+
+
 CLASS_ORDER = ("low", "mid", "high")
 
 

@@ -26,4 +26,4 @@ hist AS (
 )
 SELECT weight, bin, lo, hi, share FROM hist
 UNION ALL
-SELECT m.weight, -1, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), m.m - p.m FROM means m JOIN means p ON p.weight = 'population'
+SELECT m.weight, -1, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), d.m - m.m FROM means m JOIN means d ON d.weight = 'devices'

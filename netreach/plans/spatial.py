@@ -270,7 +270,7 @@ def device_home_tracts(pings: DataFrame) -> DataFrame:
 def representativeness_of(pings: DataFrame, profile: DataFrame, tracts: DataFrame,
                           edges: Sequence[float] = INCOME_EDGES) -> DataFrame:
     """Tract income distributions weighted by devices, residents and subscribers,
-    plus bin -1 rows with each weighting's mean log income minus the residents'."""
+    plus bin -1 rows with the devices' mean log income minus that of each weighting."""
     devices = device_home_tracts(pings).groupBy("geoid").agg(F.count(F.lit(1)).alias("devices"))
     rows = (profile.select("geoid", "mhi", "log_mhi", "population")
             .join(tracts.select("geoid", "n_broadband"), "geoid", "left")
@@ -283,7 +283,7 @@ def representativeness_of(pings: DataFrame, profile: DataFrame, tracts: DataFram
                                   F.sum(F.when(w.isNotNull(), w.cast("double")))).alias(n)
                      for n, w in weights.items()])
     offsets = means.select(F.explode(F.array(*[
-        F.struct(F.lit(n).alias("weight"), (F.col(n) - F.col("population")).alias("share")) for n in weights]))
+        F.struct(F.lit(n).alias("weight"), (F.col("devices") - F.col(n)).alias("share")) for n in weights]))
         .alias("_o")).select("_o.weight", F.lit(-1).alias("bin"), F.lit(None).cast("double").alias("lo"),
                              F.lit(None).cast("double").alias("hi"), "_o.share")
     return hist.unionByName(offsets)

@@ -85,3 +85,13 @@ def save_table(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join rows to a table with one row for each of their groups, such as an aggregate over them.
+
+    The table is saved first. Adaptive execution doesn't split a hot key of a join if one
+    side comes straight from an aggregation, which needs all of a key in one task; so
+    half of all rows could end in one task. Joined to a plain table, they are split.
+    """
+    return rows.join(save_table(groups, "groups"), keys, how)

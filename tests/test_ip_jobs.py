@@ -6,6 +6,7 @@ of each subnet found by testing every block.
 """
 
 import ipaddress
+import json
 import os
 
 import pyarrow.parquet as pq
@@ -83,3 +84,15 @@ def test_cidr_match_is_longest_prefix(spark, folder):
             continue
         best = max(inside)[2]
         assert got[s] == (best[1], best[0].prefixlen, best[2]), s
+
+
+def test_the_latest_registry_response_counts(spark):
+    response = lambda cidr, name, at: (json.dumps({"network": {"cidr": cidr, "organization": {"name": name}}, "fetched_at": at}),)
+    saved = [response("10.1.0.0/16", "Old", "2023-01-01T00:00:00Z"), response("10.1.0.0/16", "New", "2023-02-01T00:00:00Z"),
+             response("10.2.0.0/16", "Undated", None), response("10.2.0.0/16", "Dated", "2020-01-01T00:00:00Z"),
+             response("10.3.0.0/16", "B", None), response("10.3.0.0/16", "A", None),
+             response('["10.4.0.0/16", "10.5.0.0/16"]', "Both", None), response(None, "None", None), ("junk",)]
+    for rows in (saved, saved[::-1]):
+        found = ipgeo.response_blocks(spark.createDataFrame(rows, "body string").repartition(3)).collect()
+        assert {r.cidr: r.organization for r in found} == {
+            "10.1.0.0/16": "New", "10.2.0.0/16": "Dated", "10.3.0.0/16": "A", "10.4.0.0/16": "Both", "10.5.0.0/16": "Both"}

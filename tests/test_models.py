@@ -2,13 +2,14 @@
 
 import math
 import os
+import re
 from collections import defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from netreach.plans import localizer, survey
+from netreach.plans import adoption, localizer, survey
 
 
 def folders():
@@ -94,8 +95,6 @@ def test_localizer_matches_numpy(spark, folder):
 
 @pytest.mark.parametrize("folder", folders(), ids=os.path.basename)
 def test_adoption_logit_matches_newton_fit(spark, folder):
-    from netreach.plans import adoption
-
     features = list(adoption.LOGIT_FEATURES)
     rows = [r for r in adoption.adoption_availability_table(spark, folder).collect()
             if r.f_broadband is not None and all(getattr(r, f) is not None for f in features)]
@@ -131,8 +130,6 @@ def newton_fitted(x, y):
 
 @pytest.mark.parametrize("folder", folders(), ids=os.path.basename)
 def test_compare_adoption_models_matches_newton_fits(spark, folder):
-    from netreach.plans import adoption
-
     base = adoption.model_input(spark, folder).collect()
     want = {}
     for name, feats in adoption.MODEL_SETS.items():
@@ -148,3 +145,55 @@ def test_compare_adoption_models_matches_newton_fits(spark, folder):
         assert got[name].r == pytest.approx(r, rel=1e-5, abs=1e-7), name
         assert got[name].rank == 1 + sum(1 for m in want if want[m][1] > r + 1e-9), name
     assert [m for m in order] == sorted(got, key=lambda m: (got[m].rank, -got[m].r))
+
+
+def test_a_fit_for_each_group_matches_numpy(spark):
+    draw, rows = np.random.default_rng(2), []
+    for brand, n in (("a", 300), ("b", 40), (None, 30), ("same place", 50), ("five places", 500)):
+        places = draw.uniform((300_000, 500_000), (305_000, 505_000), (n, 2)).round()
+        places = {"same place": places[:1].repeat(n, 0), "five places": np.tile(places[:5], (n // 5, 1))}.get(brand, places)
+        rows += [(brand, int(x), int(y)) for x, y in places]
+    table = localizer.with_distances(spark.createDataFrame(rows, "brand string, x long, y long").repartition(5))
+    found = {(r.brand, r.target): r for r in localizer.fit_by_group(table, ["brand"], len(localizer.LANDMARKS)).collect()}
+    assert len(found) == 10
+    for (brand, target), r in found.items():
+        own = np.array([(x, y) for b, x, y in rows if b == brand], float)
+        assert r.n == len(own)
+        if brand in ("same place", "five places"):
+            assert r.weights is None and r.offset is None
+            continue
+        d = np.array([[np.hypot(x - lx, y - ly) for lx, ly in localizer.LANDMARKS] for x, y in own])
+        t = own[:, "xy".index(target)]
+        w = np.linalg.solve(np.cov(d.T, bias=True), np.cov(d.T, t, bias=True)[-1, :-1])
+        assert r.weights == pytest.approx(list(w), rel=1e-5)
+        assert r.offset == pytest.approx(t.mean() - d.mean(0) @ w, rel=1e-5)
+
+
+@pytest.mark.parametrize("folder", folders(), ids=os.path.basename)
+def test_brands_are_fitted_on_odd_days_and_tested_on_even_ones(spark, folder):
+    from netreach.plans import ipgeo
+
+    rows = [(r.brand, r.x, r.y, int(r.local_date_time[8:10])) for r in ipgeo.attributed(spark, folder, extra=["x", "y"]).collect()
+            if r.x is not None and r.y is not None and re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", r.local_date_time)]
+    found = {(r.brand, r.target): r for r in localizer.localizer_by_brand(spark, folder).collect()}
+    assert {brand for brand, _ in found} == {r[0] for r in rows}
+    away = lambda x, y: [math.hypot(x - lx, y - ly) for lx, ly in localizer.LANDMARKS]
+    for (brand, target), r in found.items():
+        test = [row for row in rows if row[0] == brand and row[3] % 2 == 0]
+        assert (r.n, r.n_test) == (sum(1 for row in rows if row[0] == brand) - len(test), len(test))
+        if r.weights is not None and test:
+            errors = [abs(r.offset + np.dot(away(x, y), r.weights) - (x if target == "x" else y)) for _, x, y, _ in test]
+            assert r.p99_abs == pytest.approx(np.percentile(errors, 99), rel=1e-4)
+
+
+def test_models_of_a_constant_rate_have_no_correlation(spark):
+    rows = spark.createDataFrame([(0.5, float(i), float(i * i % 7)) for i in range(20)], "rate double, a double, b double")
+    found = adoption.compare_models(rows, "rate", {"one": ("a",), "two": ("a", "b")}).collect()
+    assert sorted((r.model, r.n, r.r) for r in found) == [("one", 20, None), ("two", 20, None)]
+
+
+def test_correlation_with_a_constant_column_is_null(spark):
+    rows = spark.createDataFrame([(float(i), 1.0, -2.0 * i) for i in range(9)], "a double, b double, c double")
+    found = {(r.a, r.b): r.r for r in adoption.correlation_matrix(rows, ["a", "b", "c"]).collect()}
+    assert found["a", "c"] == -1 and found["a", "a"] == 1
+    assert found["a", "b"] is None and found["b", "b"] is None and found["c", "b"] is None
