@@ -9,13 +9,17 @@ with a great many rows never reaches a single task as raw rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netreach.functions.columns import right_closed_class
+from netreach.operators.labels import last_matching
 from netreach.operators.ranking import percentiles
 from netreach.sources.tables import read_table
 from netreach.sources.sinks import write_table
+from netreach.session import join_groups
 
 SATELLITE = 60
 FIRST_TERRITORY_STATE = 57  # state codes at or above this are territories
@@ -211,3 +215,18 @@ def speed_tier_shares_of(clean: DataFrame) -> DataFrame:
 
 def speed_tier_shares(spark: SparkSession, root: str) -> DataFrame:
     return speed_tier_shares_of(load_filings(spark, root))
+
+
+def brand_footprints_of(clean: DataFrame, rules: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Names, providers, blocks and tracts of each brand that the trade names of cleaned filings belong to.
+
+    ``rules`` (substring, label and the columns of ``order``) may be long; the last rule
+    whose substring occurs in a name gives its brand. Filings without a name, or with one
+    that no rule fits, drop. Spaces around a name don't matter.
+    """
+    rows = clean.withColumn("name", F.trim("dba")).where(F.col("name") != "")
+    brands = last_matching(rows, "name", rules, order).where(F.col("label").isNotNull())
+    return join_groups(rows, brands, ["name"]).groupBy(F.col("label").alias("brand")).agg(
+        F.count_distinct("name").alias("names"), F.count_distinct("provider").alias("providers"),
+        F.count_distinct("geoid").alias("blocks"),
+        F.count_distinct(F.expr(f"geoid div {BLOCK_TO_TRACT}")).alias("tracts"))

@@ -1,4 +1,3 @@
--- Every access point is measured against every segment of every street.
 WITH s AS (
   SELECT street_id, geom,
          CASE WHEN regexp_full_match(highway, '(motorway|trunk|primary|secondary)(_link)?') THEN 1.0
@@ -21,7 +20,7 @@ WITH s AS (
     WHERE type = 'WIFI' AND first_seen > TIMESTAMP '1970-01-01' AND NOT (lat = 0 AND lon = 0)
       AND lower(trim(mac)) <> '00:00:00:00:00:00')
   GROUP BY bssid
-), d AS (
+), d AS (  -- Every access point is measured against every segment of every street.
   SELECT p.bssid, seg.highway_level, (x1 - lon) * 111195 * cos(radians(lat)) AS ax, (y1 - lat) * 111195 AS ay,
          (x2 - x1) * 111195 * cos(radians(lat)) AS dx, (y2 - y1) * 111195 AS dy
   FROM p, seg WHERE street_id IN (SELECT street_id FROM kept)
