@@ -23,6 +23,7 @@ from netreach.functions.columns import round_half_even
 from netreach.functions.geo import tm_forward
 from netreach.operators.hull import hull_areas
 from netreach.operators.ranking import percentiles, positions_in_groups
+from netreach.plans.adoption import build_tract_profile, pearson
 from netreach.sources.sinks import write_table
 from netreach.sources.tables import read_table
 from netreach.session import join_groups, save_table
@@ -265,6 +266,29 @@ def geolocation_error(spark: SparkSession, root: str) -> DataFrame:
     return geolocation_error_of(attributed(spark, root))
 
 
+def subnet_error_by_tract_of(rows: DataFrame, profile: DataFrame, brand: str | None = None, vendors=VENDORS) -> DataFrame:
+    """Each vendor's GPS-to-vendor distance per tract of the GPS point, with the tract's log income.
+
+    ``r`` is the correlation of the tracts' median distance with their income, the same in
+    every row of a vendor. Only tracts in ``profile`` count.
+    """
+    rows = rows.where(F.col("brand") == brand) if brand is not None else rows
+    errors = rows.select("geoid", "subnet", F.explode(F.array(*[
+        F.struct(F.lit(v).alias("vendor"), F.col(c).cast("double").alias("km")) for v, c in vendors])).alias("e"))
+    errors = errors.select("geoid", "subnet", "e.*").where(F.col("km").isNotNull()).join(profile.select("geoid"), "geoid", "left_semi")
+    keys = ["geoid", "vendor"]
+    stats = errors.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.count_distinct("subnet").alias("subnets"),
+                                      F.avg("km").alias("mean_km"))
+    median = percentiles(errors, keys, "km", [0.5], ["median_km"], count_col=None)
+    tracts = save_table(stats.join(median, keys).join(profile.select("geoid", "log_mhi"), "geoid"), "tract-errors")
+    return tracts.join(tracts.groupBy("vendor").agg(pearson(F.col("median_km"), F.col("log_mhi")).alias("r")), "vendor").select(
+        *keys, "n", "subnets", "mean_km", "median_km", "log_mhi", "r")
+
+
+def subnet_error_by_tract(spark: SparkSession, root: str, brand: str | None = None) -> DataFrame:
+    return subnet_error_by_tract_of(attributed(spark, root), build_tract_profile(spark, root), brand)
+
+
 # Upper bin edges in km: up to each of these ends, so many edges per 10 km.
 CDF_STEPS = ((10, 1000), (100, 100), (1000, 10), (19990, 1))
 _CDF_SLACK = 1e-9
@@ -550,6 +574,20 @@ SELECT brand, classification, night, vendor, count(d) AS n, avg(d) AS mean_km, q
 FROM v WHERE d IS NOT NULL GROUP BY brand, classification, night, vendor
 """
 
+# Also reads the table ``tracts``.
+SUBNET_ERROR_BY_TRACT_SQL = """
+WITH v AS (
+  SELECT geoid, subnet, 'mm' AS vendor, gps_mm_dist AS d FROM attributed_pings
+  UNION ALL SELECT geoid, subnet, 'ip2loc', gps_ip_dist FROM attributed_pings
+), g AS (
+  SELECT geoid, vendor, count(*) AS n, count(DISTINCT subnet) AS subnets, avg(d) AS mean_km, quantile_cont(d, 0.5) AS median_km
+  FROM v WHERE d IS NOT NULL GROUP BY geoid, vendor
+), t AS (
+  SELECT g.*, CASE WHEN median_income > 0 THEN round_even(ln(median_income), 2) END AS log_mhi FROM g JOIN tracts USING (geoid)
+), r AS (SELECT vendor, corr(median_km, log_mhi) AS r FROM t WHERE log_mhi IS NOT NULL GROUP BY vendor)
+SELECT CAST(geoid AS BIGINT) AS geoid, vendor, n, subnets, mean_km, median_km, log_mhi, r FROM t LEFT JOIN r USING (vendor)
+"""
+
 ERROR_CDF_SQL = """
 WITH v AS (
   SELECT brand, 'mm' AS vendor, gps_mm_dist AS d FROM attributed_pings

@@ -18,7 +18,7 @@ from netreach.functions.columns import utc_date, utc_month
 from netreach.operators.ranking import average_rank, percentiles
 from netreach.operators.spatial import points_in_polygons
 from netreach.plans.adoption import build_tract_profile
-from netreach.plans.availability import checks_table
+from netreach.plans.availability import checks_table, tract_provider_counts
 from netreach.sources.sinks import write_table
 from netreach.sources.tables import read_table
 from netreach.session import scratch_path
@@ -125,6 +125,20 @@ def speed_by_income_class(spark: SparkSession, root: str) -> DataFrame:
     return q.select("date", "mhi_class", *QUANTILE_NAMES, "n_units")
 
 
+def advertised_vs_measured(spark: SparkSession, root: str) -> DataFrame:
+    """Median speed that the units of each tract measure, beside the top speed that providers advertise there.
+
+    A unit's speed is the mean of its days, so each unit counts once.
+    """
+    units = daily_speed(spark, root).groupBy("unit_id").agg(F.avg("speed").alias("speed")).where(F.col("speed").isNotNull())
+    placed = units.join(units_in_tracts(spark, root), "unit_id")
+    measured = percentiles(placed, ["geoid"], "speed", [0.5], ["measured"], count_col="units")
+    offers = tract_provider_counts(spark, root).select(F.col("tract").alias("geoid"), F.col("maxdowna").cast("double").alias("advertised"))
+    return (measured.join(offers, "geoid", "left").join(income_classes(spark, root), "geoid", "left")
+            .select("geoid", "mhi_class", "units", "measured", "advertised",
+                    F.try_divide("measured", "advertised").alias("ratio")))
+
+
 def usage_by_income_class(spark: SparkSession, root: str) -> DataFrame:
     """Daily percentiles of sent and received GB per income class, in long form."""
     joined = daily_usage(spark, root).join(unit_classes(spark, root), "unit_id")

@@ -9,6 +9,7 @@ implementation used in production.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 HERE = Path(__file__).resolve().parent
@@ -19,4 +20,5 @@ def names() -> list[str]:
 
 
 def sql_text(name: str) -> str:
-    return (HERE / f"{name}.sql").read_text()
+    """The statement of a job; ``{other_job}`` in it stands for that job's own statement."""
+    return re.sub(r"\{(\w+)\}", lambda other: f"({sql_text(other[1])})", (HERE / f"{name}.sql").read_text())

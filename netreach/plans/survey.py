@@ -84,25 +84,28 @@ def cps_indicators(spark: SparkSession, root: str) -> DataFrame:
 GROUPINGS: Mapping[str, str | None] = {"state": "gestfips", "metro": "gtcbsa", "all": None}
 
 
-def _with_groupings(df: DataFrame, groupings: Mapping[str, str | None]) -> DataFrame:
-    """One copy of each row per grouping, as (grouping, group) text columns."""
-    entries = [F.struct(F.lit(name).alias("grouping"),
-                        (F.col(c).cast("string") if c else F.lit("all")).alias("group"))
-               for name, c in groupings.items()]
-    return df.select("*", F.explode(F.array(*entries)).alias("_g")).select(
-        "*", F.col("_g.grouping").alias("grouping"), F.col("_g.group").alias("group")).drop("_g")
-
-
 def access_table_of(ind: DataFrame, groupings: Mapping[str, str | None] = GROUPINGS, places: int = 3) -> DataFrame:
-    """Household, person and respondent rates per group, each in its own universe and weight."""
-    rows = _with_groupings(ind, groupings)
+    """Household, person and respondent rates per group, each in its own universe and weight.
+
+    All groupings come from one aggregation with a grouping set for each of them.
+    """
+    columns = [c for c in groupings.values() if c]
     hh, person, resp = F.col("is_householder"), F.col("is_person"), F.col("is_respondent")
     offline = hh & (F.col("h_at_home") == 0)
 
     def rate(x, w, universe):
         return round_half_even(weighted_mean(x, w, universe), places)
 
-    return rows.groupBy("grouping", "group").agg(
+    # Which columns a row isn't grouped by, one bit each, tells the groupings apart.
+    number = {name: sum(1 << i for i, other in enumerate(reversed(columns)) if other != c) for name, c in groupings.items()}
+    grouping = group = F.lit(None).cast("string")
+    for name, c in groupings.items():
+        own = F.grouping_id() == number[name]
+        grouping = F.when(own, F.lit(name)).otherwise(grouping)
+        group = F.when(own, F.col(c).cast("string") if c else F.lit("all")).otherwise(group)
+    sets = [[F.col(c)] if c else [] for c in groupings.values()]
+    return ind.groupingSets(sets, *columns).agg(
+        grouping.alias("grouping"), group.alias("group"),
         rate("h_at_home", "hwhhwgt", hh).alias("h_at_home"),
         rate("h_mobdat", "hwhhwgt", hh).alias("h_mobdat"),
         rate("h_highsp", "hwhhwgt", hh).alias("h_highsp"),
@@ -116,7 +119,7 @@ def access_table_of(ind: DataFrame, groupings: Mapping[str, str | None] = GROUPI
         rate("p_smartphone", "pwsswgt", person).alias("p_smartphone"),
         rate("p_computer", "pwsswgt", person).alias("p_computer"),
         rate("p_email", "pwprmwgt", resp).alias("p_email"),
-        rate("p_video", "pwprmwgt", resp).alias("p_video"))
+        rate("p_video", "pwprmwgt", resp).alias("p_video")).drop(*columns)
 
 
 def cps_access_table(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 JOBS = {
     "geolocation_error": (ipgeo.geolocation_error, ipgeo.GEOLOCATION_ERROR_SQL),
+    "subnet_error_by_tract": (ipgeo.subnet_error_by_tract, ipgeo.SUBNET_ERROR_BY_TRACT_SQL),
     "error_cdf": (ipgeo.error_cdf, ipgeo.ERROR_CDF_SQL),
     "subnet_occupancy": (ipgeo.subnet_occupancy, ipgeo.SUBNET_OCCUPANCY_SQL),
     "active_subnet_rows": (ipgeo.active_subnet_rows, ipgeo.ACTIVE_SUBNET_ROWS_SQL),
@@ -43,6 +44,7 @@ def attributed(spark):
             # the attributed rows, with the vendor coordinates carried along
             frame = ipgeo.attributed(spark, folder, extra=["mm_lat", "mm_lon"]).toPandas()
             con.register("attributed_pings", frame)
+            con.execute(f"CREATE VIEW tracts AS SELECT * FROM '{folder}/tracts.parquet'")
             con.register("pings", ipgeo.load_pings(spark, folder).toPandas())
             cache[folder] = con
         return cache[folder]
