@@ -114,28 +114,47 @@ class Encoder(dict):
     SPACED = re.compile(r"\s*\S+|\s+")
     # Stands between words that are encoded in one call; words that hold it are not.
     MARK = "\x01"
+    WORDS_A_CALL = 200
+    TAIL = ".,;:!?%#$&*"
 
     def __init__(self, path: str, dtype: str = "<u2", most: int = 600_000):
         super().__init__()
         self.tokenizer, self.dtype, self.most = Tokenizer.from_file(path), np.dtype(dtype), most
         self.drops_space = not self._ids(" \n") and self._ids("a b") == self._ids("a") + self._ids("b")
         self.mark = self._ids(self.MARK)
+        self.parts_tail = all(self._ids(f"ab{tail}") == self._ids("ab") + self._ids(tail) for tail in (*self.TAIL, self.TAIL))
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _stem(self, piece: str) -> str:
+        """A word without the punctuation after it, if the tokenizer parts the two."""
+        stem = piece.rstrip(self.TAIL)
+        # In lower case a letter may end with a mark, which stays with the punctuation.
+        return stem if self.parts_tail and stem[-1:].lower()[-1:].isalpha() else piece
+
     def _learn(self, pieces: set[str]) -> None:
-        """Encode new pieces: words together, the ids cut where the mark between them stands."""
-        together = [p for p in pieces if self.MARK not in p] if self.drops_space and len(self.mark) == 1 else []
-        if together:
-            ids = np.array(self._ids(f" {self.MARK} ".join(together)), self.dtype)
-            marks = np.flatnonzero(ids == self.mark[0])
-            width, body = self.dtype.itemsize, ids.tobytes()
-            for piece, start, end in zip(together, [0, *((marks + 1) * width).tolist()], [*(marks * width).tolist(), len(body)]):
-                self[piece] = body[start:end]
-        for piece in pieces.difference(together):
+        """Encode new pieces, most of which are a known or new word with other punctuation after it."""
+        together = {p for p in pieces if self.MARK not in p} if self.drops_space and len(self.mark) == 1 else set()
+        stems = {piece: self._stem(piece) for piece in together}
+        tails = {piece[len(stem):] for piece, stem in stems.items()} - {""}
+        self._learn_words([word for word in tails.union(stems.values()) if word not in self])
+        for piece, stem in stems.items():
+            if piece != stem:
+                self[piece] = self[stem] + self[piece[len(stem):]]
+        for piece in pieces - together:
             self[piece] = np.array(self._ids(piece), self.dtype).tobytes()
 
+    def _learn_words(self, new: list[str]) -> None:
+        """Encode some hundred words in a call, and cut the ids where the mark between words stands."""
+        for start in range(0, len(new), self.WORDS_A_CALL):
+            some = new[start:start + self.WORDS_A_CALL]
+            coded, = self.tokenizer.encode_batch_fast([f" {self.MARK} ".join(some)], add_special_tokens=False)
+            ids = np.array(coded.ids, self.dtype)
+            marks, width, body = np.flatnonzero(ids == self.mark[0]), self.dtype.itemsize, ids.tobytes()
+            for word, first, end in zip(some, [0, *((marks + 1) * width).tolist()], [*(marks * width).tolist(), len(body)]):
+                self[word] = body[first:end]
+
     def encode(self, text: str | None) -> Iterator[bytes]:
         """The ids' bytes, a block of the text at a time."""
         for block in blocks(text):
