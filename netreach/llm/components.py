@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netreach.session import cut_lineage
+from netreach.session import cut_lineage, join_groups
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -27,10 +27,10 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        larger = both.where(F.col("b") > F.col("a")).join(least, "a").select(F.col("b").alias("a"),
+        larger = join_groups(both.where(F.col("b") > F.col("a")), least, ["a"]).select(F.col("b").alias("a"),
                                                                              F.col("least").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = larger.join(least, "a").select(
+        smaller = join_groups(larger, least, ["a"]).select(
             F.explode(F.array(F.struct(F.col("b").alias("a"), F.col("least").alias("b")),
                               F.struct("a", F.col("least").alias("b")))).alias("link")).select("link.*")
         links = cut_lineage(smaller.where(F.col("a") != F.col("b")).distinct())

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netreach.llm.text import row_key
-from netreach.session import save_table
+from netreach.session import join_groups, save_table
 
 # Kinds of spans, in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "bare")
@@ -103,7 +103,7 @@ def scan(docs: DataFrame, repository: str = "doc_id", owner: str = "source", tex
            .groupBy("value", "owner").agg(F.count("one").alias("repositories"))
            .groupBy("value").agg(F.sum("repositories").alias("repositories"), F.count(F.lit(1)).alias("owners")))
     kinds = F.array(*map(F.lit, KINDS))
-    judged = (spans.select("row", "span", F.col("span.value").alias("value")).join(use, "value")
+    judged = (join_groups(spans.select("row", "span", F.col("span.value").alias("value")), use, ["value"])
               .withColumn("live", F.col("owners") < example_owners)
               .where((F.col("span.kind") < KINDS.index("bare")) | F.col("live"))
               .groupBy("row")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netreach.llm.storage import create, new_file, new_folder, open_file
-from netreach.session import save_table
+from netreach.session import join_groups, save_table
 
 ARCHIVE_BYTES = 1 << 30
 SPLIT_BYTES = 16 << 20
@@ -69,11 +69,12 @@ def write_pages(pages: DataFrame, id: str = "page_id", url: str = "url", html: s
     """
     rows = pages.select(F.col(f"`{id}`").alias("id"), F.col(f"`{url}`").cast("string").alias("url"),
                         F.coalesce(F.col(f"`{html}`"), F.lit("")).alias("html")).withColumn("payload", F.sha1("html"))
-    # Only digests are grouped. Copies of one page may fill a large part of the
-    # join; adaptive execution splits such a partition.
-    firsts = rows.where(F.octet_length("html") >= least_bytes).groupBy("payload").agg(F.min("id").alias("first"))
+    # Only digests are grouped, and only those of several pages are joined, mostly few
+    # enough to be broadcast, so that the pages themselves stay where they are.
+    firsts = (rows.where(F.octet_length("html") >= least_bytes).groupBy("payload")
+              .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("pages")).where("pages > 1").drop("pages"))
     refers = F.when(~F.col("id").eqNullSafe(F.col("first")), F.col("first")).cast("string")
-    ready = rows.join(firsts.hint("shuffle_hash"), "payload", "left").select(
+    ready = join_groups(rows, firsts, ["payload"], "left").select(
         F.col("id").cast("string").alias("id"), "url", "html", refers.alias("refers_to"))
     folder = new_folder(pages.sparkSession, "warc")
     now = (date or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
