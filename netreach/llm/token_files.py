@@ -35,6 +35,8 @@ FOOTER = "<8sIQQqQQ"
 MARK = b"TOKENS01"
 
 DOCS_IN_FILE = 1_000_000
+# So many characters of texts are encoded together; a longer text is encoded in blocks.
+CHARS_TOGETHER = 2_000_000
 READ_TOKENS = 4_000_000
 
 
@@ -122,26 +124,44 @@ class Encoder(dict):
         self.tokenizer, self.dtype, self.most = Tokenizer.from_file(path), np.dtype(dtype), most
         self.drops_space = not self._ids(" \n") and self._ids("a b") == self._ids("a") + self._ids("b")
         self.mark = self._ids(self.MARK)
+        self.ignores_case = self._ids("ABcd Ef's") == self._ids("abcd ef's")
         self.parts_tail = all(self._ids(f"ab{tail}") == self._ids("ab") + self._ids(tail) for tail in (*self.TAIL, self.TAIL))
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """The ids' bytes of several short texts, whose new pieces are encoded together."""
+        pieces = [self._pieces(text or "") for text in texts]
+        found = set().union(*pieces)
+        new = {piece for piece in found if piece not in self}
+        if len(self) + len(new) > self.most:
+            self.clear()
+            new = found
+        self._learn(new)
+        return [b"".join(map(self.__getitem__, some)) for some in pieces]
+
+    def _pieces(self, block: str) -> list[str]:
+        return words(block) if self.drops_space else self.SPACED.findall(block)
+
     def _stem(self, piece: str) -> str:
-        """A word without the punctuation after it, if the tokenizer parts the two."""
-        stem = piece.rstrip(self.TAIL)
+        """A word without the punctuation after it and in lower case, as far as the tokenizer treats both alike."""
+        stem = piece.rstrip(self.TAIL) if self.parts_tail else piece
+        # Letters alone are never part of a special string, which would need its own case.
+        if self.ignores_case and stem.isascii() and stem.isalpha():
+            return stem.lower()
         # In lower case a letter may end with a mark, which stays with the punctuation.
-        return stem if self.parts_tail and stem[-1:].lower()[-1:].isalpha() else piece
+        return stem if stem[-1:].lower()[-1:].isalpha() else piece
 
     def _learn(self, pieces: set[str]) -> None:
         """Encode new pieces, most of which are a known or new word with other punctuation after it."""
         together = {p for p in pieces if self.MARK not in p} if self.drops_space and len(self.mark) == 1 else set()
         stems = {piece: self._stem(piece) for piece in together}
-        tails = {piece[len(stem):] for piece, stem in stems.items()} - {""}
+        changed = [(piece, stem, piece[len(stem):]) for piece, stem in stems.items() if piece != stem]
+        tails = {tail for _, _, tail in changed} - {""}
         self._learn_words([word for word in tails.union(stems.values()) if word not in self])
-        for piece, stem in stems.items():
-            if piece != stem:
-                self[piece] = self[stem] + self[piece[len(stem):]]
+        for piece, stem, tail in changed:
+            self[piece] = self[stem] + self[tail] if tail else self[stem]
         for piece in pieces - together:
             self[piece] = np.array(self._ids(piece), self.dtype).tobytes()
 
@@ -158,7 +178,7 @@ class Encoder(dict):
     def encode(self, text: str | None) -> Iterator[bytes]:
         """The ids' bytes, a block of the text at a time."""
         for block in blocks(text):
-            pieces = words(block) if self.drops_space else self.SPACED.findall(block)
+            pieces = self._pieces(block)
             ids = list(map(self.get, pieces))
             new = [i for i, found in enumerate(ids) if found is None]
             if new:
@@ -240,6 +260,22 @@ class TokenFile:
             first = last
 
 
+def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[str | None]]]:
+    """Ids and texts in order, some at a time; a long text comes alone."""
+    for batch in batches:
+        ids, texts, size = [], [], 0
+        for id, text in zip(batch["id"].to_pylist(), batch["text"]):
+            text = text.as_py()
+            if texts and size + len(text or "") > CHARS_TOGETHER:
+                yield ids, texts
+                ids, texts, size = [], [], 0
+            ids.append(id)
+            texts.append(text)
+            size += len(text or "")
+        if texts:
+            yield ids, texts
+
+
 def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, id: str = "doc_id", text: str = "text",
                  dtype: str = "<u2") -> DataFrame:
     """Encode all texts and write their ids to files in ascending order of document ids.
@@ -265,11 +301,12 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, id: str = "doc_id
             return pa.RecordBatch.from_pylist([{"part": part, "number": number, "path": out.uri, "docs": len(out.ids),
                                                 "tokens": out.tokens}])
 
-        encode = encoder(tokenizer, dtype).encode
-        for batch in batches:
-            for doc_id, body in zip(batch["id"].to_pylist(), batch["text"]):
+        coder = encoder(tokenizer, dtype)
+        for ids, texts in _together(batches):
+            coded = ([body] for body in coder.encode_all(texts)) if len(texts) > 1 else [coder.encode(texts[0])]
+            for doc_id, body in zip(ids, coded):
                 out = out or _File(folder, np.dtype(dtype))
-                out.add(doc_id, chain(encode(body.as_py()), [end]))
+                out.add(doc_id, chain(body, [end]))
                 if len(out.ids) >= DOCS_IN_FILE:
                     yield done()
                     out, number = None, number + 1

@@ -57,6 +57,18 @@ def test_encoder_gives_the_librarys_ids(tokenizer_dir, more_texts, name):
         assert ids == library.encode(text or "", add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.mark.parametrize("most", [600_000, 100])
+def test_texts_encoded_together_have_the_librarys_ids(tokenizer_dir, more_texts, name, most):
+    path = os.path.join(tokenizer_dir, name)
+    library, encoder = Tokenizer.from_file(path), token_files.Encoder(path, most=most)
+    punctuation = ["İ. it'. 3.5%, (a). AB. Ab, ab!? a&&& ß! AB'S", "<|ENDOFTEXT|> <|EndOfText|>. x.<|endoftext|>,", "ǅ. K, ﬁ."]
+    some = [*more_texts[-60:], *punctuation]
+    for _ in range(2):
+        for text, ids in zip(some, encoder.encode_all(some)):
+            assert np.frombuffer(ids, "<u2").tolist() == library.encode(text or "", add_special_tokens=False).ids, text
+
+
 def test_elias_fano_gives_back_every_value():
     rng = np.random.default_rng(4)
     for values in ([], [0], [7], [0] * 600, [2**40], np.sort(rng.integers(0, 10**6, 5000)),
