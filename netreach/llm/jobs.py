@@ -52,7 +52,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
     In the edited text the last third is replaced by the start of the next document,
     by descending id. near_edited and near_next compare the document's fingerprint
-    to those of the edited text and of that next document.
+    to those of the edited text and of that next document. kept lists the position of each
+    hash that was kept, by which a shared passage can be found in the text.
     """
     rows = winnowing.with_next(_table(spark, folder, "documents"))
     n = F.length("text")
@@ -62,12 +63,13 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     # they would be merged into one and the fingerprint worked out again each time.
     step = rows.withColumn("n_chars", n.cast("long")).withColumn("edited", F.explode(F.array(edited)))
     step = step.withColumn("edited_prints", F.explode(F.array(winnowing.hashes(winnowing.fingerprint(F.col("edited"))))))
+    own, following = winnowing.hashes(F.col("prints")), winnowing.hashes(F.col("next_prints"))
     return step.select(
         F.col("id").alias("doc_id"), "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        winnowing.as_text(F.col("prints")).alias("fingerprint"),
+        winnowing.as_text(own).alias("fingerprint"),
         winnowing.as_text(F.col("edited_prints")).alias("edited_fingerprint"),
-        winnowing.likeness(F.col("prints"), F.col("edited_prints")).alias("near_edited"),
-        winnowing.likeness(F.col("prints"), F.col("next_prints")).alias("near_next"))
+        winnowing.likeness(own, F.col("edited_prints")).alias("near_edited"),
+        winnowing.likeness(own, following).alias("near_next"), F.col("prints").alias("kept"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

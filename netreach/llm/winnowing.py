@@ -31,34 +31,42 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def _runs(values: Column, length: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """``combine`` over every run of ``length`` successive values; fewer values are one run.
+
+    Runs are put together from two shorter ones, so that each value is read a few
+    times however long the runs are. The two may overlap.
+    """
+    done = 1
+    while done < length:
+        step = min(done, length - done)
+        values = _let(values, lambda v: F.zip_with(v, F.slice(v, step + 1, F.size(v)), combine))
+        done += step
+    return _let(values, lambda v: F.slice(v, F.lit(1), F.greatest(F.size(v) - (length - 1), F.lit(1))))
+
+
 def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
     """array<struct<position:int,hash:bigint>> of the kept hashes, by position.
 
-    Positions count tokens from 0. Case is ignored. A text of fewer tokens than a
+    Positions count tokens from 0. Case is ignored. Each token is hashed once, and the
+    hash of a gram rolls on from those of its parts. A text of fewer tokens than a
     gram has one hash, that of all its tokens; null, empty and blank texts have
-    none. Equal texts have equal fingerprints.
+    none. Equal texts have equal fingerprints. A text of more than 134 million tokens
+    is an error.
     """
-    def grams(tokens: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(tokens) - gram, F.lit(0)))
-        return F.transform(starts, lambda i: F.shiftleft(
-            F.shiftrightunsigned(F.xxhash64(*[F.get(tokens, i + j) for j in range(gram)]), _POSITION_BITS + 1),
-            _POSITION_BITS).bitwiseOR(F.lit(_LAST) - i))
-
-    def smallest(hashes: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - window, F.lit(0)))
-        if window == 1:
-            return hashes
-        return F.array_distinct(F.transform(starts, lambda i: F.least(*[F.get(hashes, i + j) for j in range(window)])))
-
     tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN), F.lit(0))
-    kept = _let(tokens, lambda t: F.when(F.size(t) > 0, _let(grams(t), smallest)).otherwise(
-        F.array().cast("array<bigint>")))
+    grams = _runs(F.transform(tokens, lambda t: F.xxhash64(t)), gram, lambda a, b: F.xxhash64(a, b))
+    placed = F.transform(grams, lambda h, i: F.shiftleft(
+        F.shiftrightunsigned(h, _POSITION_BITS + 1), _POSITION_BITS).bitwiseOR(F.lit(_LAST) - i))
+    placed = _let(placed, lambda p: F.when(F.size(p) > _LAST, F.raise_error(F.lit("text has too many tokens"))).otherwise(p))
+    kept = F.array_distinct(_runs(placed, window, lambda a, b: F.least(a, b)))
     return F.transform(kept, lambda x: F.struct(
         (F.lit(_LAST) - x.bitwiseAND(F.lit(_LAST))).cast("int").alias("position"),
         F.shiftright(x, _POSITION_BITS).alias("hash")))
 
 
 def hashes(prints: Column) -> Column:
+    """The distinct hashes of a fingerprint."""
     return F.array_distinct(F.transform(prints, lambda p: p["hash"]))
 
 
@@ -76,13 +84,11 @@ def as_text(hashes: Column) -> Column:
     return F.array_join(F.transform(hashes, lambda h: F.lpad(F.lower(F.hex(h)), 9, "0")), "")
 
 
-def with_next(docs: DataFrame, id: str = "doc_id", text: str = "text",
-              derived: Callable[[Column], Column] = hashes) -> DataFrame:
+def with_next(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Each row with the document after it in descending order of ids.
 
-    Returns id, text, prints, next_text and next_prints, where prints is
-    ``derived`` from the text's fingerprint. After the last document comes the
-    first again. Rows with a null id come last, and rows with equal ids are
+    Returns id, text, prints, next_text and next_prints, where prints is the text's
+    fingerprint. After the last document comes the first again. Rows with a null id come last, and rows with equal ids are
     ordered by a hash of the text. A table of one row has that row next.
 
     The texts are shuffled once, to ranges of ids whose upper edges are ids of the
@@ -108,8 +114,9 @@ def with_next(docs: DataFrame, id: str = "doc_id", text: str = "text",
         F.struct(F.lit(False).alias("guest"), F.col("range").alias("range")),
         F.struct(F.lit(True).alias("guest"), after.alias("range")))).otherwise(F.array(
             F.struct(F.lit(False).alias("guest"), F.col("range").alias("range"))))).alias("to"))
-    dealt = (dealt.select("id", "text", "to.guest", "to.range").repartition("range")
-             .withColumn("prints", derived(fingerprint(F.col("text")))))
+    # One range a partition: hashed range numbers would leave some partitions empty and others with several.
+    dealt = (dealt.select("id", "text", "to.guest", "to.range").repartitionById(len(edges), F.col("range"))
+             .withColumn("prints", fingerprint(F.col("text"))))
     order = Window.partitionBy("range").orderBy("guest", F.col("id").desc_nulls_last(), F.xxhash64("text"))
     return (dealt.withColumns({"next_text": F.lead("text").over(order), "next_prints": F.lead("prints").over(order)})
             .where(~F.col("guest")).select("id", "text", "prints", "next_text", "next_prints"))
