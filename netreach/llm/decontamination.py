@@ -8,28 +8,35 @@ then compared one by one.
 
 from __future__ import annotations
 
+import pickle
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from functools import lru_cache
+from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netreach.llm.storage import create, new_file, new_folder, open_file
 from netreach.llm.text import blocks
+from netreach.session import save_table
 
 # Five words each. Together they hit every passage of eight words or more of which four
 # fifths are left, whichever words were exchanged.
 SEEDS = ((0, 1, 2, 3, 5), (0, 2, 4, 5, 6), (0, 2, 3, 6, 7), (0, 1, 2, 3, 4))
 SIMILARITY = 0.8
-# Passages of fewer words must stand in a text whole and unchanged.
+# Shorter passages may lack one word in five. They are hashed without each word that they may lack.
 LEAST_WORDS = 8
-WHOLE = tuple(tuple(range(n)) for n in range(1, LEAST_WORDS))
+SHORT_SEEDS = sorted({(0, *rest) for n in range(1, LEAST_WORDS) for rest in combinations(range(1, n), n - n // 5 - 1)})
+ALL_SEEDS = tuple(dict.fromkeys((*SEEDS, *SHORT_SEEDS)))
 BLOCK_BYTES = 32 << 20
+FILTER_BITS = 28
 BATCH_WORDS = 200_000
 
 # Chinese, Japanese and Thai put no spaces between words; each character counts as one.
@@ -49,6 +56,13 @@ def _hashes(ids: np.ndarray, at: np.ndarray, seed: tuple[int, ...]) -> np.ndarra
     return total
 
 
+def _laid(seed: tuple[int, ...], a: int, b: int) -> np.ndarray:
+    """Where a seed is laid on the passage of the words from ``a`` to ``b``."""
+    n = b - a
+    fits = seed in SEEDS if n >= LEAST_WORDS else len(seed) == n - n // 5
+    return np.arange(a, b - seed[-1]) if fits else np.empty(0, int)
+
+
 @dataclass
 class Index:
     """Part of the benchmark: words of its passages, and where each hash occurs."""
@@ -67,10 +81,8 @@ class Index:
         words = np.array([vocabulary.setdefault(w, len(vocabulary)) for _, found in kept for w in found], np.int64)
         starts = np.cumsum([0, *[len(found) for _, found in kept]])
         hashes, places = [], []
-        for i, seed in enumerate(SEEDS + WHOLE):
-            at = np.concatenate([np.empty(0, int), *[
-                np.arange(a, b - seed[-1]) for a, b in zip(starts, starts[1:])
-                if (b - a >= LEAST_WORDS if i < len(SEEDS) else b - a == len(seed))]])
+        for seed in ALL_SEEDS:
+            at = np.concatenate([np.empty(0, int), *[_laid(seed, a, b) for a, b in zip(starts, starts[1:])]])
             of_all = _hashes(words, at, seed)
             order = np.argsort(of_all, kind="stable")
             hashes.append(of_all[order])
@@ -80,7 +92,7 @@ class Index:
     def hits(self, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(positions, places in the benchmark's words) of each seed's hits; unknown words are below 0."""
         known = np.concatenate([[0], np.cumsum(ids >= 0)])
-        for seed, hashes, places in zip(SEEDS + WHOLE, self.hashes, self.places):
+        for seed, hashes, places in zip(ALL_SEEDS, self.hashes, self.places):
             if not len(hashes):
                 continue
             # Every position of the seed must hold a word of the benchmark.
@@ -145,7 +157,7 @@ class Index:
             agree[a:b] = ids[a + shift:b + shift] == passage[a:b]
             if len(passage) >= LEAST_WORDS:
                 agree = _in_parts(agree)
-            elif not agree.all():
+            elif agree.mean() < SIMILARITY:
                 continue
             if not agree.any():
                 continue
@@ -165,60 +177,181 @@ def _in_parts(agree: np.ndarray, least: int = 5) -> np.ndarray:
     return agree & (np.cumsum(opened)[:-1] > 0)
 
 
-def indexes(benchmark: DataFrame, id: str = "item_id", text: str = "text",
-            block_bytes: int = BLOCK_BYTES) -> list[Broadcast]:
-    """The benchmark's index, in parts of about ``block_bytes`` of text that executors can hold.
-
-    Documents are searched for each part in turn, so that a benchmark of any size
-    takes bounded memory. Null and repeated passages are left out.
-    """
+def _parts(benchmark: DataFrame, id: str, text: str, block_bytes: int) -> tuple[DataFrame, int]:
+    """The distinct passages, dealt to parts of about ``block_bytes`` of text, and the number of parts."""
     passages = benchmark.select(F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text")).where(
         F.col("text").isNotNull() & F.col("id").isNotNull()).distinct()
     size = passages.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     parts = -(-size // block_bytes)
-    of_part = F.pmod(F.xxhash64("id", "text"), F.lit(max(parts, 1)))
-    context = benchmark.sparkSession.sparkContext
-    return [context.broadcast(Index.of([tuple(row) for row in passages.where(of_part == part).collect()]))
-            for part in range(parts)]
+    return passages.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(max(parts, 1))).cast("int")), parts
+
+
+@lru_cache(1 << 18)
+def _word_hash(word: str) -> int:
+    return xxhash.xxh64_intdigest(word)
+
+
+def _word_hashes(text: str) -> np.ndarray:
+    return np.fromiter(map(_word_hash, WORD.findall(text.lower())), np.uint64)
+
+
+def _passage_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """part, seed and hash wherever a seed is laid on a passage."""
+    for batch in batches:
+        for part, text in zip(batch["part"].to_pylist(), batch["text"].to_pylist()):
+            words = _word_hashes(text)
+            for number, seed in enumerate(ALL_SEEDS):
+                if len(at := _laid(seed, 0, len(words))):
+                    found = np.unique(_hashes(words, at, seed)).view(np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(found), part, np.int32)), pa.array(np.full(len(found), number, np.int32)),
+                         pa.array(found)], ["part", "seed", "hash"])
+
+
+def _filter(seeds: DataFrame) -> np.ndarray:
+    """A Bloom filter of all hashes of the benchmark: two bits each among 2 ** FILTER_BITS, whatever its size."""
+    slots = seeds.select(F.explode(F.array("hash", F.shiftright("hash", 32))).alias("slot")).select(
+        F.col("slot").bitwiseAND((1 << FILTER_BITS) - 1).alias("slot"))
+    filled = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, int(slot & 63)))").alias("bits")).toArrow()
+    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    bits[filled["at"].to_numpy()] = filled["bits"].to_numpy()
+    return bits.view(np.uint64)
+
+
+def _document_hashes(seeds: list[tuple[int, ...]], bits: Broadcast) -> Callable:
+    """key and hash for those of a text's hashes that pass the filter."""
+    def may_be_known(hashes: np.ndarray) -> np.ndarray:
+        known = np.ones(len(hashes), bool)
+        for shift in (0, 32):
+            slots = (hashes >> np.uint64(shift)) & np.uint64((1 << FILTER_BITS) - 1)
+            known &= (bits.value[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
+        return known
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, text in zip(batch["key"].to_pylist(), batch["text"].to_pylist()):
+                words = np.empty(0, np.uint64)
+                for block in blocks(text):
+                    # A passage may run over the end of a block.
+                    words = np.concatenate([words[-LEAST_WORDS:], _word_hashes(block)])
+                    hashes = np.unique(np.concatenate([
+                        _hashes(words, np.arange(max(len(words) - seed[-1], 0)), seed) for seed in seeds]))
+                    hashes = hashes[may_be_known(hashes)].view(np.int64)
+                    if len(hashes):
+                        yield pa.RecordBatch.from_arrays([pa.array([key] * len(hashes)), pa.array(hashes)], ["key", "hash"])
+    return of
+
+
+def _save_index(folder: str) -> Callable:
+    def of(passages: pa.Table) -> pa.Table:
+        name = new_file(folder, ".index")
+        with create(name) as file:
+            index = Index.of(list(zip(passages["id"].to_pylist(), passages["text"].to_pylist())))
+            file.write(pickle.dumps(vars(index)))
+        return pa.table({"part": passages["part"][:1].cast(pa.int32()), "name": [name]})
+    return of
+
 
+FOUND = "doc_id long, item_id long, first_word long, similarity double"
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+
+def _rows_of(ids: list, overlaps: list[list[tuple[int, int, float]]]) -> pa.RecordBatch:
+    found = [(doc_id, *one) for doc_id, many in zip(ids, overlaps) for one in many]
+    columns = zip(*found) if found else [[]] * 4
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.float64()])],
+                                      ["doc_id", "item_id", "first_word", "similarity"])
+
+
+def _search_held(index: Broadcast) -> Callable:
+    """Search rows of id and text for the passages of one index that every executor holds."""
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _rows_of(batch["id"].to_pylist(), index.value.overlaps(batch["text"].to_pylist()))
+    return of
+
+
+def _search_saved(names: dict[int, str]) -> Callable:
+    """Search rows of id, text and part, sorted by part, each for the passages of its part."""
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, index = None, None
+        for batch in batches:
+            parts = batch["part"].to_numpy()
+            for part in np.unique(parts):
+                if part != held:
+                    with open_file(names[int(part)]) as file:
+                        held, index = part, Index(**pickle.loads(file.read()))
+                rows = batch.filter(pa.array(parts == part))
+                yield _rows_of(rows["id"].to_pylist(), index.overlaps(rows["text"].to_pylist()))
+    return of
+
+
+def _search_joined(rows: DataFrame, passages: DataFrame) -> DataFrame:
+    """Search rows of id and text for a benchmark of many parts, too large for one executor.
+
+    The hashes of benchmark and documents are joined, which tells for each text the
+    parts that it may share a passage with. Only these texts are then compared, with
+    these parts. A hash that many texts and passages hold gives one row for each text
+    and part, not for each pair.
+    """
+    spark = rows.sparkSession
+    seeds = save_table(passages.mapInArrow(_passage_hashes, "part int, seed int, hash long").distinct(), "seeds")
+    used = [ALL_SEEDS[row.seed] for row in seeds.select("seed").distinct().collect()]
+    if not used:
+        return spark.createDataFrame([], FOUND)
+    names = dict(passages.groupBy("part").applyInArrow(
+        _save_index(new_folder(spark, "benchmark")), "part int, name string").collect())
+    bits = spark.sparkContext.broadcast(_filter(seeds))
+    keyed = rows.where(F.col("text").isNotNull()).withColumn("key", F.md5("text"))
+    hashes = keyed.select("key", "text").mapInArrow(_document_hashes(used, bits), "key string, hash long")
+    shared = hashes.join(seeds.select("part", "hash").distinct(), "hash").select("key", "part").distinct()
+    return (keyed.join(save_table(shared, "shared"), "key").select("id", "text", "part")
+            .repartitionByRange("part", F.xxhash64("id", "text")).sortWithinPartitions("part")
+            .mapInArrow(_search_saved(names), FOUND))
+
+
+def contaminated(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text",
+                 block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The benchmark passages in each document: doc_id, item_id, first_word and similarity.
 
     Case and punctuation are ignored; first_word counts words from 0. Every pair of
-    a row and a passage at least ``SIMILARITY`` of which it holds gives a row; of
-    fewer than ``LEAST_WORDS`` words it must hold all, one after another.
+    a row and a passage at least ``SIMILARITY`` of which it holds gives a row.
     Null and empty texts, and empty tables, give none. Repeated rows give their
-    pairs again.
-    """
-    schema = "doc_id long, item_id long, first_word long, similarity double"
-
-    def search(index: Broadcast):
-        def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                overlaps = index.value.overlaps(batch["text"].to_pylist())
-                found = [(doc_id, *one) for doc_id, many in zip(batch["id"].to_pylist(), overlaps) for one in many]
-                columns = zip(*found) if found else [[]] * 4
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.float64()])],
-                    ["doc_id", "item_id", "first_word", "similarity"])
-        return of
+    pairs again; null and repeated passages are left out.
 
+    Each executor holds a benchmark of up to ``block_bytes`` of text. A larger one
+    is joined to the documents by the hashes of both.
+    """
     rows = docs.select(F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
-    out = docs.sparkSession.createDataFrame([], schema)
-    for index in indexes(benchmark):
-        out = out.unionByName(rows.mapInArrow(search(index), schema))
-    return out
+    passages, parts = _parts(benchmark, "item_id", "text", block_bytes)
+    if parts > 1:
+        return _search_joined(rows, passages)
+    return rows.mapInArrow(_search_held(_held(passages)), FOUND)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",
+                      block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``docs`` without the rows that hold a benchmark passage. Columns stay as they are.
+
+    Rows with a null or empty text are kept.
+    """
+    passages, parts = _parts(benchmark, "item_id", "text", block_bytes)
+    if parts <= 1:
+        return docs.where(_is_clean(_held(passages))(F.col(f"`{text}`")))
+    # The id of a text is its hash here, and equal texts are searched once.
+    texts = docs.select(F.col(f"`{text}`").alias("text")).where("text IS NOT NULL").distinct()
+    found = _search_joined(texts.select(F.xxhash64("text").alias("id"), "text"), passages)
+    leaked = save_table(found.select(F.col("doc_id").alias("leaked")).distinct(), "leaked")
+    return docs.join(leaked, F.xxhash64(docs[f"`{text}`"]) == leaked["leaked"], "left_anti")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` without the rows that hold a benchmark passage. Columns stay as they are."""
-    for index in indexes(benchmark):
-        docs = docs.where(_is_clean(index)(F.col(f"`{text}`")))
-    return docs
+def _held(passages: DataFrame) -> Broadcast:
+    """The index of a benchmark of one part, on every executor."""
+    return passages.sparkSession.sparkContext.broadcast(
+        Index.of([tuple(row) for row in passages.select("id", "text").collect()]))
 
 
-def _is_clean(index: Broadcast):
+def _is_clean(index: Broadcast) -> Callable:
     @F.pandas_udf("boolean")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([not found for found in index.value.overlaps(texts.tolist())], dtype=bool)

@@ -3,6 +3,7 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from netreach.llm import decontamination
 
@@ -58,7 +59,7 @@ def test_every_fifth_word_exchanged(passages):
 
 def test_random_exchanges_against_all_alignments():
     rng = random.Random(8)
-    passages = [(n, [f"w{rng.randrange(300)}" for _ in range(n)]) for n in range(8, 61)]
+    passages = [(n, [f"w{rng.randrange(300)}" for _ in range(n)]) for n in range(1, 61)]
     index = decontamination.Index.of([(n, " ".join(words)) for n, words in passages])
     for n, words in passages * 20:
         changed = words[:]
@@ -84,9 +85,10 @@ def test_short_passages_and_scripts_without_spaces():
                                       (4, "北京在哪里"), (5, "..."), (6, "Name five rivers, please.")])
     texts = ["He asked: who wrote Hamlet? Nobody knew.", "what is the capital of Spain", "Who wrote it? Hamlet",
              f"問：{question}。", f"問{question.replace('首', '古')}", "我问北京在哪里呢", "北京在这里",
-             "What is the capital of France? Name five rivers, please", "name five", "..."]
+             "What is the capital of France? Name five rivers, please", "name five", "...",
+             "So what was the capital of Spain?"]
     found = [[(item, first) for item, first, _ in many] for many in index.overlaps(texts)]
-    assert found == [[(1, 2)], [], [], [(3, 1)], [(3, 1)], [(4, 2)], [], [(2, 0), (6, 6)], [], []]
+    assert found == [[(1, 2)], [(2, 0)], [], [(3, 1)], [(3, 1)], [(4, 2)], [(4, 0)], [(2, 0), (6, 6)], [], [], []]
 
 
 def test_passage_across_blocks(passages, monkeypatch):
@@ -96,11 +98,27 @@ def test_passage_across_blocks(passages, monkeypatch):
         assert (item, 40, 1.0) in index.overlaps([f"{filler(item, 40)} {text} {filler(item, 40)}"])[0]
 
 
-def test_benchmark_in_parts_and_empty_tables(spark, docs_of, passages):
+def test_a_benchmark_of_many_parts_gives_the_same_rows(spark, docs_of, passages, data_dir):
+    """Made-up texts, copies of one leaked text that make up a third of all rows, and a table of documents."""
+    passages = passages + [(97, "Who wrote it in Spain?"), (98, None), (99, ""), passages[0]]
+    benchmark = spark.createDataFrame(passages, "item_id long, text string")
+    texts = [f"{filler(i, 40)} {text} {filler(-i, 40)}" for i, text in passages[:31]]
+    texts += [text.replace("w1", "x1") for text in texts] + [texts[0]] * 40 + [None, "", "the", "who wrote it in France"]
+    docs = docs_of(texts).withColumn("part", F.lit("p")).withColumn("leaked", F.lit(1)).unionByName(
+        spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").withColumn("text", F.concat("text", F.lit(texts[3])))
+        .where("doc_id % 3 = 0").select("doc_id", "text"), allowMissingColumns=True)
+    held = sorted(decontamination.contaminated(docs, benchmark).collect())
+    assert len(held) > 100
+    assert sorted(decontamination.contaminated(docs, benchmark, block_bytes=1500).collect()) == held
+    clean = decontamination.drop_contaminated(docs, benchmark, block_bytes=1500)
+    assert clean.columns == docs.columns
+    by_id = lambda rows: sorted(r.doc_id for r in rows.collect())
+    assert by_id(clean) == by_id(decontamination.drop_contaminated(docs, benchmark))
+    assert decontamination.contaminated(docs_of([]), benchmark, block_bytes=1500).count() == 0
+
+
+def test_empty_tables(spark, docs_of, passages):
     benchmark = spark.createDataFrame(passages, "item_id long, text string")
-    parts = decontamination.indexes(benchmark, block_bytes=2000)
-    assert len(parts) > 2
-    assert sorted(i for part in parts for i in part.value.items.tolist()) == [i for i, _ in passages]
     assert decontamination.contaminated(docs_of([passages[0][1]]), benchmark.limit(0)).count() == 0
     assert decontamination.contaminated(docs_of([]), benchmark).count() == 0
     assert decontamination.drop_contaminated(docs_of(["a"]), benchmark.limit(0)).count() == 1
