@@ -100,6 +100,12 @@ def test_shape_measures_with_hole(spark):
     assert math.isclose(m.cy, m.cx)
 
 
+def test_addresses_are_parsed_once_where_invalid_ones_are_dropped(spark, capsys):
+    df = spark.createDataFrame([(a,) for a in ADDRESSES], "ip_address string")
+    ipf.normalize_addresses(df, "ip_address").where("version = 4").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_address_info_agrees_with_ipaddress_on_odd_text(spark):
     from netreach.functions.ip import address_info, parse_address
 
