@@ -106,6 +106,12 @@ def test_addresses_are_parsed_once_where_invalid_ones_are_dropped(spark, capsys)
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
 
 
+def test_networks_are_parsed_once_where_invalid_ones_are_dropped(spark, capsys):
+    df = spark.createDataFrame([("192.0.2.0/24",), ("junk",)], "cidr string")
+    df.withColumn("n", ipf.network_info("cidr")).where("n.version is not null").select("n.length", "n.prefix").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_address_info_agrees_with_ipaddress_on_odd_text(spark):
     from netreach.functions.ip import address_info, parse_address
 
