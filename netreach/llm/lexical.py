@@ -23,6 +23,8 @@ from netreach.llm.text import blocks
 from netreach.session import save_table
 
 BLOCK_DOCS = 2048
+# A task decodes a whole file of the index at once, some 10 MB for a block.
+FILE_BLOCKS = 4
 PART_ITEMS = 256
 # Up to this many terms, the items are sent to every task; more are spread over the blocks by a join.
 MOST_BROADCAST_TERMS = 1_000_000
@@ -53,7 +55,7 @@ def _index_block(ids: pa.Array, texts: pa.Array) -> dict[str, pa.Array]:
     return {"ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids.take(order)),
             "lengths": whole(lengths, pa.int64()), "terms": whole(held.dictionary.cast(pa.string()), pa.string()),
             "held_by": whole(np.bincount(codes, minlength=len(held.dictionary)), pa.int32()),
-            "places": whole(places[by_term], pa.int32()), "times": whole(times[by_term], pa.int64())}
+            "places": whole(places[by_term], pa.int16()), "times": whole(times[by_term], pa.int32())}
 
 
 def index(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -72,7 +74,7 @@ def index(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     rows = docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     return save_table(rows.mapInArrow(of, f"ids array<{kind}>, lengths array<long>, terms array<string>, held_by array<int>, "
-                                          "places array<int>, times array<long>"), "lexical-index")
+                                          "places array<short>, times array<int>"), "lexical-index", FILE_BLOCKS)
 
 
 class _Block:
@@ -80,10 +82,10 @@ class _Block:
 
     def __init__(self, row: dict[str, pa.Scalar], n_docs: int, n_terms: int):
         self.ids, self.terms = row["ids"].values, row["terms"].values
-        self.places = row["places"].values.to_numpy()
+        self.places = row["places"].values.to_numpy().astype(np.int32)
         self.ends = np.cumsum(row["held_by"].values.to_numpy(), dtype=np.int64)
         self.starts = np.r_[0, self.ends[:-1]]
-        times = row["times"].values.to_numpy()
+        times = row["times"].values.to_numpy().astype(np.int64)
         size = 100 - 90 + 90 * row["lengths"].values.to_numpy() * n_docs // n_terms
         self.gain = 1_000_000_000 * times // (1000 * times + 8 * size[self.places])
         self.most = np.maximum.reduceat(self.gain, self.starts) if len(self.gain) else self.gain

@@ -3,7 +3,9 @@ import random
 import re
 from collections import Counter
 
-from netreach.llm.lexical import search
+from pyspark.sql import functions as F
+
+from netreach.llm.lexical import FILE_BLOCKS, index, search
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -51,6 +53,14 @@ def test_many_items_joined_to_all_blocks(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == sorted(by_scoring_all(docs, items[:-1], 3))
 
 
+def test_few_blocks_of_the_index_share_a_file(spark):
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("a b"), "id").alias("text")).coalesce(1)
+    blocks = index(docs)
+    files = [r["count"] for r in blocks.groupBy(F.input_file_name()).count().collect()]
+    assert sum(files) > FILE_BLOCKS >= max(files)
+    assert blocks.agg(F.sum(F.size("ids"))).first()[0] == 30_000
+
+
 def test_empty_tables_and_clashing_names(spark):
     docs = spark.createDataFrame([(1, "a b", 5, 6)], "item long, `my text` string, score int, part int")
     items = spark.createDataFrame([("x", "a", 1)], "item string, text string, doc int")
