@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from netreach.llm.negatives import WAYS, Tree, hard_negatives
+from netreach.llm.negatives import WAYS, Tree, _exact_type, hard_negatives
 
 ROWS = "id long, vector array<long>, label long"
 
@@ -68,3 +68,13 @@ def test_far_leaves_are_passed_over():
     reached = [leaf for leaf, _ in tree.reached(rows[:1], np.array([[high]]), np.array([[scores.max()]]))]
     assert set(leaves[scores[0] >= high]) <= set(reached)
     assert len(reached) < len(np.unique(leaves)) / 2
+
+
+def test_scores_are_exact_in_the_type_that_is_chosen_for_them():
+    draw = np.random.default_rng(8)
+    for longest in (2 ** 24, 2 ** 53):
+        for bound, kind in ((longest - 1, {2 ** 24: "<f4", 2 ** 53: "<f8"}[longest]), (longest, {2 ** 24: "<f8", 2 ** 53: "<i8"}[longest])):
+            assert _exact_type(bound) == kind
+            vectors = draw.integers(-int((bound / 16) ** .5), int((bound / 16) ** .5), (200, 16))
+            scores = vectors.astype(kind) @ vectors.astype(kind).T
+            assert (scores.astype(np.int64) == vectors @ vectors.T).all()
