@@ -11,7 +11,7 @@ from netreach.operators.ranking import percentiles, positions_in_groups
 from netreach.plans.calls import asof_join, utc_epoch_seconds
 from netreach.plans.ipgeo import nearest_day, trim_to_core
 from netreach.session import shared_dir
-from netreach.sources.readers import read_gpx_tracks, read_throughput_runs
+from netreach.sources.readers import read_gpx_tracks, read_throughput_runs, read_wifi_scans
 from netreach.streaming.ingest import ingest_measurements_stream
 
 
@@ -100,3 +100,15 @@ def test_a_cluster_needs_a_shared_folder():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_dir(Session)
+
+
+def test_many_scan_documents_are_opened_once_and_few_tasks_read_them(spark, tmp_path):
+    cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    for scan in range(400):
+        networks = [{"bssid": "AA:00:00:00:00:01", "rssi": -50}, {"bssid": "00:00:00:00:00:00", "rssi": -60}]
+        (tmp_path / f"{scan}.json").write_text(json.dumps({"lat": 41.5, "lon": -87.5, "networks": networks}, indent=1))
+    scans, detections = read_wifi_scans(spark, str(tmp_path))
+    assert len(scans.inputFiles()) == len(detections.inputFiles()) <= 8
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == cost
+    assert sorted(scans.collect()) == sorted((str(scan), 41.5, -87.5, 2) for scan in range(400))
+    assert sorted(detections.collect()) == sorted((str(scan), "aa:00:00:00:00:01", -50, 41.5, -87.5) for scan in range(400))
