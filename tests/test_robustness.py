@@ -1,6 +1,7 @@
 """Inputs that grew large, arrive in parts or are malformed. All content is made up for the tests."""
 
 import json
+import time
 
 import pytest
 from pyspark.sql import Window
@@ -11,7 +12,7 @@ from netreach.operators.ranking import percentiles, positions_in_groups
 from netreach.plans.calls import asof_join, utc_epoch_seconds
 from netreach.plans.ipgeo import nearest_day, trim_to_core
 from netreach.session import shared_dir
-from netreach.sources.readers import read_gpx_tracks, read_throughput_runs, read_wifi_scans
+from netreach.sources.readers import parse_scan_text, read_gpx_tracks, read_throughput_runs, read_wifi_scans
 from netreach.streaming.ingest import ingest_measurements_stream
 
 
@@ -112,3 +113,15 @@ def test_many_scan_documents_are_opened_once_and_few_tasks_read_them(spark, tmp_
     assert spark.conf.get("spark.sql.files.openCostInBytes") == cost
     assert sorted(scans.collect()) == sorted((str(scan), 41.5, -87.5, 2) for scan in range(400))
     assert sorted(detections.collect()) == sorted((str(scan), "aa:00:00:00:00:01", -50, 41.5, -87.5) for scan in range(400))
+
+
+def test_scan_lines_padded_with_blanks_are_read_fast(spark):
+    # Networks are made up for the test; the padded lines have no name.
+    mac = "02:00:00:00:00:0A"
+    padded = F.concat(F.repeat(F.lit(" "), 30_000), F.lit(f"{mac} -70 "), F.col("id"))
+    lines = spark.range(40).select(padded.alias("value")).union(
+        spark.createDataFrame([(f"   my  home  {mac}  -61 11",), (f"a{' ' * 30_000}{mac} -5 1",)], "value string"))
+    start = time.monotonic()
+    found = [tuple(row) for row in parse_scan_text(lines).collect()]
+    assert sorted(found) == [("a", mac.lower(), -5, 1), ("my  home", mac.lower(), -61, 11)]
+    assert time.monotonic() - start < 20
