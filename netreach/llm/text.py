@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,6 +44,17 @@ def words(text: str) -> list[str]:
     return _WORD.findall(text) if _CONTROL.search(text) else text.split()
 
 
+def split_words(texts: list[str | None]) -> pa.ListArray:
+    """What stands between ASCII white space in each text, with empty words at its ends."""
+    return pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+
+
+def distinct(lists: pa.ListArray) -> tuple[list[str], pa.Array, np.ndarray]:
+    """The distinct strings of all lists, which of them stands at each place, and the places between the lists."""
+    coded = lists.values.dictionary_encode()
+    return coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices, lists.offsets.to_numpy()
+
+
 def row_key(id: Column, text: Column) -> Column:
     """A string, never null, that only rows with equal ids and texts share.
 

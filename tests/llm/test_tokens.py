@@ -69,6 +69,19 @@ def test_texts_encoded_together_have_the_librarys_ids(tokenizer_dir, more_texts,
             assert np.frombuffer(ids, "<u2").tolist() == library.encode(text or "", add_special_tokens=False).ids, text
 
 
+# Text, and those of its pieces that aren't letters alone.
+RULED_TEXT, RULED = "Words, words. WORDS Été ÉTÉ... 5 a-b words", [",", ".", "...", "5", "a-b"]
+
+
+def test_letters_are_counted_without_the_tokenizers_rules(words_file, monkeypatch):
+    counter, ruled = token_counts.Counter(words_file), []
+    parts = counter.parts
+    monkeypatch.setattr(counter, "parts", lambda text: ruled.extend(text.split()) or parts(text))
+    expected = Tokenizer.from_file(words_file).encode(RULED_TEXT, add_special_tokens=False).ids
+    assert counter.count([RULED_TEXT]) == [len(expected)]
+    assert sorted(set(ruled) - {counter.MARK}) == RULED
+
+
 def test_elias_fano_gives_back_every_value():
     rng = np.random.default_rng(4)
     for values in ([], [0], [7], [0] * 600, [2**40], np.sort(rng.integers(0, 10**6, 5000)),
