@@ -15,10 +15,6 @@ BLOCK_CHARS = 1 << 20
 
 _SPACE = re.compile(r"[ \t-\r]")
 
-# str.split() takes four control characters for white space that Unicode doesn't.
-_CONTROL = re.compile("[\x1c-\x1f]")
-_WORD = re.compile(r"[^\t-\r \x85\xa0  -     　]+")
-
 
 def blocks(text: str | None, size: int = BLOCK_CHARS) -> Iterator[str]:
     """Cut a text at ASCII white space into blocks of about ``size`` characters.
@@ -39,11 +35,6 @@ def blocks(text: str | None, size: int = BLOCK_CHARS) -> Iterator[str]:
         start = end
 
 
-def words(text: str) -> list[str]:
-    """What stands between Unicode white space."""
-    return _WORD.findall(text) if _CONTROL.search(text) else text.split()
-
-
 def split_words(texts: list[str | None]) -> pa.ListArray:
     """What stands between ASCII white space in each text, with empty words at its ends."""
     return pc.ascii_split_whitespace(pa.array(texts, pa.string()))

@@ -25,8 +25,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from netreach.llm.plain_words import PlainWords
 from netreach.llm.storage import create, new_file, new_folder, open_file
-from netreach.llm.text import blocks, words
+from netreach.llm.text import blocks, distinct, split_words
 from netreach.session import save_table
 
 # Mark, bytes a token id, documents, documents without an id, the least document
@@ -117,52 +118,57 @@ class Encoder(dict):
     # Stands between words that are encoded in one call; words that hold it are not.
     MARK = "\x01"
     WORDS_A_CALL = 200
-    TAIL = ".,;:!?%#$&*"
 
     def __init__(self, path: str, dtype: str = "<u2", most: int = 600_000):
         super().__init__()
         self.tokenizer, self.dtype, self.most = Tokenizer.from_file(path), np.dtype(dtype), most
         self.drops_space = not self._ids(" \n") and self._ids("a b") == self._ids("a") + self._ids("b")
         self.mark = self._ids(self.MARK)
-        self.ignores_case = self._ids("ABcd Ef's") == self._ids("abcd ef's")
-        self.parts_tail = all(self._ids(f"ab{tail}") == self._ids("ab") + self._ids(tail) for tail in (*self.TAIL, self.TAIL))
+        self.model, self.plain = self.tokenizer.model, PlainWords(self.tokenizer)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode_all(self, texts: list[str | None]) -> list[bytes]:
-        """The ids' bytes of several short texts, whose new pieces are encoded together."""
-        pieces = [self._pieces(text or "") for text in texts]
-        found = set().union(*pieces)
-        new = {piece for piece in found if piece not in self}
+        """The ids' bytes of several short texts, whose equal pieces are looked up once."""
+        found, which, ends = distinct(split_words(texts) if self.drops_space else pa.array(
+            [self.SPACED.findall(text or "") for text in texts], pa.list_(pa.string())))
+        new = [piece for piece in found if piece not in self]
         if len(self) + len(new) > self.most:
             self.clear()
             new = found
         self._learn(new)
-        return [b"".join(map(self.__getitem__, some)) for some in pieces]
-
-    def _pieces(self, block: str) -> list[str]:
-        return words(block) if self.drops_space else self.SPACED.findall(block)
-
-    def _stem(self, piece: str) -> str:
-        """A word without the punctuation after it and in lower case, as far as the tokenizer treats both alike."""
-        stem = piece.rstrip(self.TAIL) if self.parts_tail else piece
-        # Letters alone are never part of a special string, which would need its own case.
-        if self.ignores_case and stem.isascii() and stem.isalpha():
-            return stem.lower()
-        # In lower case a letter may end with a mark, which stays with the punctuation.
-        return stem if stem[-1:].lower()[-1:].isalpha() else piece
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode new pieces, most of which are a known or new word with other punctuation after it."""
-        together = {p for p in pieces if self.MARK not in p} if self.drops_space and len(self.mark) == 1 else set()
-        stems = {piece: self._stem(piece) for piece in together}
-        changed = [(piece, stem, piece[len(stem):]) for piece, stem in stems.items() if piece != stem]
-        tails = {tail for _, _, tail in changed} - {""}
-        self._learn_words([word for word in tails.union(stems.values()) if word not in self])
-        for piece, stem, tail in changed:
-            self[piece] = self[stem] + self[tail] if tail else self[stem]
-        for piece in pieces - together:
+        # The bodies lie one after another, so that those of a text are one piece of memory.
+        _, places, body = pa.array(list(map(self.__getitem__, found)), pa.large_binary()).take(which).buffers()
+        if not body:
+            return [b""] * len(texts)
+        places, body = np.frombuffer(places, np.int64)[ends].tolist(), memoryview(body)
+        return [bytes(body[start:end]) for start, end in zip(places, places[1:])]
+
+    def encode(self, text: str | None) -> Iterator[bytes]:
+        """The ids' bytes, a block of the text at a time."""
+        for block in blocks(text):
+            yield from self.encode_all([block])
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces. Letters go straight to the library's model, other pieces through all its rules."""
+        others, tails = [], {"": b""}
+        for piece in pieces:
+            cut = self.plain.cut(piece)
+            if not cut:
+                others.append(piece)
+                continue
+            stem, tail = cut
+            ids = self.get(stem)
+            if ids is None:
+                ids = self[stem] = np.array([token.id for token in self.model.tokenize(stem.translate(self.plain.spelling))],
+                                            self.dtype).tobytes()
+            if tail not in tails:
+                tails[tail] = np.array(self._ids(tail), self.dtype).tobytes()
+            self[piece] = ids + tails[tail]
+        together = [p for p in others if self.MARK not in p] if self.drops_space and len(self.mark) == 1 else []
+        self._learn_words(together)
+        for piece in set(others).difference(together):
             self[piece] = np.array(self._ids(piece), self.dtype).tobytes()
 
     def _learn_words(self, new: list[str]) -> None:
@@ -175,20 +181,6 @@ class Encoder(dict):
             for word, first, end in zip(some, [0, *((marks + 1) * width).tolist()], [*(marks * width).tolist(), len(body)]):
                 self[word] = body[first:end]
 
-    def encode(self, text: str | None) -> Iterator[bytes]:
-        """The ids' bytes, a block of the text at a time."""
-        for block in blocks(text):
-            pieces = self._pieces(block)
-            ids = list(map(self.get, pieces))
-            new = [i for i, found in enumerate(ids) if found is None]
-            if new:
-                if len(self) + len(new) > self.most:
-                    self.clear()
-                self._learn({pieces[i] for i in new})
-                for i in new:
-                    ids[i] = self[pieces[i]]
-            yield b"".join(ids)
-
 
 _encoders: dict[tuple[str, str], Encoder] = {}
 

@@ -82,6 +82,16 @@ def test_letters_are_counted_without_the_tokenizers_rules(words_file, monkeypatc
     assert sorted(set(ruled) - {counter.MARK}) == RULED
 
 
+def test_letters_are_encoded_without_the_tokenizers_rules(words_file, monkeypatch):
+    encoder, ruled = token_files.Encoder(words_file), []
+    ids, learn_words = encoder._ids, encoder._learn_words
+    monkeypatch.setattr(encoder, "_ids", lambda piece: ruled.append(piece) or ids(piece))
+    monkeypatch.setattr(encoder, "_learn_words", lambda new: ruled.extend(new) or learn_words(new))
+    coded, = encoder.encode_all([RULED_TEXT])
+    expected = Tokenizer.from_file(words_file).encode(RULED_TEXT, add_special_tokens=False).ids
+    assert np.frombuffer(coded, "<u2").tolist() == expected and sorted(ruled) == RULED
+
+
 def test_elias_fano_gives_back_every_value():
     rng = np.random.default_rng(4)
     for values in ([], [0], [7], [0] * 600, [2**40], np.sort(rng.integers(0, 10**6, 5000)),
