subnet_scale: take the hulls of many subnets in one Python call

Symptom: subnet_scale used more CPU than its rows explain once many subnets were busy.
Evidence: Python was called once per subnet and fraction, mostly for a few vertices each. 1875 such calls kept one task busy for 5 seconds, and the number of busy subnets grows faster than the pings do.
Fix: The vertices of a subnet are gathered into one row, and Python gets those rows in batches. The hull itself is worked out on plain floats instead of array items.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1699 -> 679 s, shuffle 0.64 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.70 GB, longest task 42 -> 25 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 7810 -> 3077 s, shuffle 4.80 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 12.62 -> 11.46 GB, longest task 170 -> 96 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1519 -> 888 s, shuffle 0.60 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.64 GB, longest task 29 -> 31 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -1,10 +1,11 @@
 """Convex-hull areas of point groups, in two stages so no group is gathered whole.
 
 Stage one runs per input partition (``mapInPandas``): for every group present
-in the partition it keeps only that group's hull vertices. Stage two groups
-the surviving vertices by key (``applyInPandas``) and takes the hull of the
-union, which equals the hull of all the group's points. A hot group therefore
-reaches stage two as at most (partitions x hull size) vertices.
+in the partition it keeps only that group's hull vertices. Stage two gathers
+the surviving vertices by key and takes the hull of the union, which equals the
+hull of all the group's points. A hot group therefore reaches stage two as at
+most (partitions x hull size) vertices. Python gets the groups of stage two in
+batches, since most are small and a call for each would cost more than its hull.
 """
 
 from __future__ import annotations
@@ -40,8 +41,9 @@ def hull_points(xs: np.ndarray, ys: np.ndarray) -> np.ndarray:
             out.append(p)
         return out
 
-    lower = half(pts)
-    upper = half(pts[::-1])
+    points = pts.tolist()  # plain floats, several times faster than items of an array
+    lower = half(points)
+    upper = half(points[::-1])
     return np.array(lower[:-1] + upper[:-1])
 
 
@@ -83,12 +85,10 @@ def hull_areas(df: DataFrame, keys: Sequence[str], x: str, y: str, area_col: str
         yield pd.concat(out, ignore_index=True)[list(part_schema.names)]
 
     vertices = pts.mapInPandas(partial, part_schema)
-    out_schema = T.StructType(key_fields + [T.StructField(area_col, T.DoubleType())])
 
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        v = hull_points(pdf["_x"].to_numpy(), pdf["_y"].to_numpy())
-        row = {k: [pdf[k].iloc[0]] for k in keys}
-        row[area_col] = [polygon_area(v)]
-        return pd.DataFrame(row)[list(out_schema.names)]
+    @F.pandas_udf("double")
+    def hull_area(xs: pd.Series, ys: pd.Series) -> pd.Series:
+        return pd.Series([polygon_area(hull_points(x, y)) for x, y in zip(xs, ys)], dtype="float64")
 
-    return vertices.groupBy(*keys).applyInPandas(merge, out_schema)
+    groups = vertices.groupBy(*keys).agg(F.collect_list(F.struct("_x", "_y")).alias("_v"))
+    return groups.select(*keys, hull_area("_v._x", "_v._y").alias(area_col))

@@ -96,6 +96,20 @@ def test_hull_areas(spark):
     assert got == {"a": 8.0, "b": 0.0, "c": 0.0}
 
 
+def test_hull_areas_take_groups_in_batches(spark):
+    """Groups split over partitions, with copies, points without a place and a group without a name."""
+    pts = [(f"g{i}", f, i + x * f, i + y * f) for i in range(40) for f in (0.5, 1.0) for x in (0.0, 1.0, 4.0) for y in (0.0, 3.0)]
+    pts += pts[:7] + [("g1", 1.0, None, 900.0), ("g2", 1.0, 900.0, None), ("no place", 1.0, None, None)]
+    pts += [(None, 1.0, x, y) for x in (0.0, 2.0) for y in (0.0, 2.0)]
+    df = spark.createDataFrame(pts, "g string, f double, x double, y double").repartition(5)
+    areas = hull_areas(df, ["g", "f"], "x", "y")
+    rows = areas.collect()
+    assert {(r.g, r.f): r.area for r in rows} == {(f"g{i}", f): 12.0 * f * f for i in range(40) for f in (0.5, 1.0)} | {(None, 1.0): 4.0}
+    assert len(rows) == 81 and areas.dtypes == [("g", "string"), ("f", "double"), ("area", "double")]
+    assert hull_areas(df.where("false"), ["g"], "x", "y").count() == 0
+    assert "FlatMapGroupsInPandas" not in areas._jdf.queryExecution().executedPlan().toString()
+
+
 def sq(x0, y0, x1, y1):
     return [{"x": float(x0), "y": float(y0)}, {"x": float(x1), "y": float(y0)}, {"x": float(x1), "y": float(y1)},
             {"x": float(x0), "y": float(y1)}, {"x": float(x0), "y": float(y0)}]
