subnet_scale: measure each hull once for the scale and the ranks

Symptom: subnet_scale read and shuffled the points of busy subnets twice after their positions were known.
Evidence: The plan held the hulls twice: once to rank the subnets and once for the result. The second time cost as much as the first.
Fix: The scale per subnet and fraction, a small table, is saved and then used for both.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1699 -> 679 s, shuffle 0.64 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.70 GB, longest task 42 -> 25 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 7810 -> 3077 s, shuffle 4.80 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 12.62 -> 11.46 GB, longest task 170 -> 96 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1519 -> 888 s, shuffle 0.60 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.64 GB, longest task 29 -> 31 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -459,8 +459,9 @@ def subnet_scale_of(points: DataFrame, fractions: Sequence[float] = SCALE_FRACTI
     areas = hull_areas(member, ["subnet", "fraction"], "x", "y")
     grid = cen.select("subnet").distinct().select(
         "subnet", F.explode(F.array(*[F.lit(float(f)) for f in fractions])).alias("fraction"))
-    scale = grid.join(areas, ["subnet", "fraction"], "left").select(
-        "subnet", "fraction", (F.sqrt(F.coalesce("area", F.lit(0.0))) / 1000.0).alias("scale_km"))
+    # saved, since the ranks and the result both need it
+    scale = save_table(grid.join(areas, ["subnet", "fraction"], "left").select(
+        "subnet", "fraction", (F.sqrt(F.coalesce("area", F.lit(0.0))) / 1000.0).alias("scale_km")), "scale")
     key = scale.where(F.col("fraction") == rank_fraction).select("subnet", F.col("scale_km").alias("_k"))
     order = positions_in_groups(key, [], [F.col("_k").desc(), F.col("subnet").asc()], pos_col="rank")
     return scale.join(order.select("subnet", "rank"), "subnet", "left").select(

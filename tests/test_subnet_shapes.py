@@ -89,3 +89,14 @@ def test_subnet_scale_matches_brute_force(spark, folder):
         assert got[key] == pytest.approx(v, rel=1e-9, abs=1e-9), key
     order = sorted({s for s, _ in want}, key=lambda s: (-want[(s, 0.75)], s))
     assert {r.subnet: r.rank for r in got_rows} == {s: i + 1 for i, s in enumerate(order)}
+
+
+def test_hulls_are_measured_once_for_scale_and_rank(spark):
+    """Subnet "b" has two equal rows and one without a place, "c" none with a place, and one subnet has no name."""
+    square = [(0, 0), (0, 4000), (4000, 0), (4000, 4000)]
+    points = [("a", x, y) for x, y in square] + [("b", 1, 1), ("b", 1, 1), ("b", None, 5), ("c", None, None), (None, 1, 1)]
+    found = ipgeo.subnet_scale_of(spark.createDataFrame(points, "subnet string, x long, y long"))
+    assert "MapInPandas" not in found._jdf.queryExecution().executedPlan().toString()
+    rows = {(r.subnet, r.fraction): (r.scale_km, r["rank"]) for r in found.collect()}
+    assert rows == {("a", 0.25): (0.0, 1), ("a", 0.5): (0.0, 1), ("a", 0.75): (pytest.approx(8 ** 0.5), 1),
+                    ("a", 0.9): (pytest.approx(8 ** 0.5), 1), ("a", 1.0): (4.0, 1)} | {("b", f): (0.0, 2) for f in ipgeo.SCALE_FRACTIONS}
